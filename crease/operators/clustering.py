@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crease.functions.hashing import hash_uniform
-from crease.functions.vectors import squared_distance, squared_distance_cols
+from crease.functions.vectors import squared_distance_cols
 
 Centres = dict[tuple, list[list[float]]]
 
@@ -36,31 +36,33 @@ def seed_centres(points: DataFrame, key: Sequence[str], k: int, seed: int = 1) -
     """The first ``k`` points of each model by (hash of name, name), numbered 0..k-1.
 
     Each model's top k is a distributed take-ordered (every partition
-    keeps k candidates), so no model's points meet in one task.
-    Returns key columns, cluster, player, features.
+    keeps k candidates), so no model's points meet in one task.  The k
+    rows per model come back to the driver and are returned as a small
+    local DataFrame: key columns, cluster, player, features.
     """
+    spark = points.sparkSession
     models = [tuple(r) for r in points.select(*key).distinct().collect()]
-    parts = []
+    rows = []
     for values in models:
-        cond = None
-        for c, v in zip(key, values):
-            term = F.col(c) == F.lit(v)
-            cond = term if cond is None else cond & term
-        ranked = (
-            points.filter(cond)
+        top = (
+            points.filter(_model_condition(key, values))
             .withColumn("_h", hash_uniform(seed, F.col("player")))
             .orderBy("_h", "player")
             .limit(k)
+            .select("player", "features")
+            .collect()
         )
-        parts.append(ranked)
-    if not parts:
-        schema = points.select(*key, F.lit(0).alias("cluster"), "player", "features").schema
-        return points.sparkSession.createDataFrame([], schema)
-    top = parts[0]
-    for p in parts[1:]:
-        top = top.unionByName(p)
-    order = Window.partitionBy(*key).orderBy("_h", "player")
-    return top.select(*key, (F.row_number().over(order) - 1).cast("int").alias("cluster"), "player", "features")
+        rows.extend((*values, i, r["player"], r["features"]) for i, r in enumerate(top))
+    fields = [points.schema[c] for c in key]
+    schema = T.StructType(
+        fields
+        + [
+            T.StructField("cluster", T.IntegerType()),
+            T.StructField("player", T.StringType()),
+            T.StructField("features", T.ArrayType(T.DoubleType())),
+        ]
+    )
+    return spark.createDataFrame(rows, schema)
 
 
 def centres_from_rows(rows: DataFrame, key: Sequence[str]) -> Centres:
@@ -79,39 +81,51 @@ def _model_condition(key: Sequence[str], values: tuple) -> F.Column:
     return cond
 
 
-def nearest(key: Sequence[str], centres: Centres) -> F.Column:
-    """Struct (distance, cluster) of the nearest centre of the row's model.
+def centre_lists(spark: SparkSession, points: DataFrame, key: Sequence[str], centres: Centres) -> DataFrame:
+    """One row per model: key columns and ``_centres``, its centre vectors in cluster order.
+
+    Bounded by the number of models, so it is always safe to broadcast.
+    """
+    schema = T.StructType(
+        [points.schema[c] for c in key]
+        + [T.StructField("_centres", T.ArrayType(T.ArrayType(T.DoubleType())))]
+    )
+    rows = [(*m, [[float(x) for x in c] for c in cs]) for m, cs in centres.items()]
+    return spark.createDataFrame(rows, schema)
+
+
+def _nearest(points: DataFrame, key: Sequence[str], centres: Centres) -> DataFrame:
+    """Points of the given models with ``_b``: struct (distance, cluster) of the nearest centre.
 
     Squared Euclidean distance; the smallest cluster number wins ties
-    because structs compare field by field.
+    because structs compare field by field.  Each point meets only its
+    own model's centre list, so the expression size does not grow with
+    the number of models.
     """
-    expr = None
-    for values, model_centres in centres.items():
-        candidates = F.array_min(
-            F.array(
-                *[
-                    F.struct(squared_distance(F.col("features"), c).alias("distance"), F.lit(i).alias("cluster"))
-                    for i, c in enumerate(model_centres)
-                ]
-            )
+    table = F.broadcast(centre_lists(points.sparkSession, points, key, centres))
+    joined = points.join(table, list(key))
+
+    def distance(c):
+        return F.aggregate(
+            F.zip_with(F.col("features"), c, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x
         )
-        cond = _model_condition(key, values)
-        expr = F.when(cond, candidates) if expr is None else expr.when(cond, candidates)
-    return expr
+
+    candidates = F.transform(
+        F.col("_centres"), lambda c, i: F.struct(distance(c).alias("distance"), i.alias("cluster"))
+    )
+    return joined.withColumn("_b", F.array_min(candidates)).drop("_centres")
 
 
 def assign(points: DataFrame, key: Sequence[str], centres: Centres) -> DataFrame:
     """key columns, player, cluster, distance: each point's nearest centre."""
-    best = nearest(key, centres)
-    return points.select(*key, "player", best.alias("_b")).select(
+    return _nearest(points, key, centres).select(
         *key, "player", F.col("_b.cluster").cast("int").alias("cluster"), F.col("_b.distance").alias("distance")
     )
 
 
 def _round_stats(points: DataFrame, key: Sequence[str], centres: Centres, dims: int) -> dict[tuple, dict[int, tuple]]:
     """One distributed pass: members and mean vector per (model, cluster)."""
-    best = nearest(key, centres)
-    assigned = points.select(*key, best.getField("cluster").alias("cluster"), "features")
+    assigned = _nearest(points, key, centres).select(*key, F.col("_b.cluster").alias("cluster"), "features")
     stats = assigned.groupBy(*key, "cluster").agg(
         F.count(F.lit(1)).alias("members"),
         *[F.avg(F.col("features").getItem(i)).alias(f"m{i}") for i in range(dims)],
@@ -206,7 +220,8 @@ def fit(
             last, centres, rounds = resumed
             active = {m for m in init if rounds[m] == last and m not in _finished_at(spark, state_dir, last, names)}
             start = last + 1
-    cached = points.persist()
+    owned = not points.is_cached
+    cached = points.persist() if owned else points
     try:
         for r in range(start, max_iter + 1):
             if not active:
@@ -231,7 +246,8 @@ def fit(
                 spark.createDataFrame(rows, _STATE_SCHEMA).coalesce(1).write.mode("append").parquet(state_dir)
             active -= finished
     finally:
-        cached.unpersist()
+        if owned:
+            cached.unpersist()
     return centres, rounds
 
 
