@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crease.functions.hashing import hash_uniform
-from crease.functions.vectors import squared_distance_cols
+from crease.functions.vectors import squared_distance, squared_distance_cols
 
 Centres = dict[tuple, list[list[float]]]
 
@@ -94,6 +94,37 @@ def centre_lists(spark: SparkSession, points: DataFrame, key: Sequence[str], cen
     return spark.createDataFrame(rows, schema)
 
 
+# Up to this many centres in total are inlined as literals: no broadcast
+# job per round and the distance stays in generated code.  Larger model
+# sets (k sweeps) switch to a broadcast of one centre list per model so
+# the expression does not outgrow code generation.
+LITERAL_CENTRES = 16
+
+
+def _nearest_literal(points: DataFrame, key: Sequence[str], centres: Centres) -> DataFrame:
+    expr = None
+    for values, model_centres in centres.items():
+        candidates = F.array_min(
+            F.array(
+                *[
+                    F.struct(squared_distance(F.col("features"), c).alias("distance"), F.lit(i).alias("cluster"))
+                    for i, c in enumerate(model_centres)
+                ]
+            )
+        )
+        cond = _model_condition(key, values)
+        expr = F.when(cond, candidates) if expr is None else expr.when(cond, candidates)
+    return points.filter(_any_model(key, centres)).withColumn("_b", expr)
+
+
+def _any_model(key: Sequence[str], centres: Centres) -> F.Column:
+    cond = None
+    for values in centres:
+        term = _model_condition(key, values)
+        cond = term if cond is None else cond | term
+    return cond
+
+
 def _nearest(points: DataFrame, key: Sequence[str], centres: Centres) -> DataFrame:
     """Points of the given models with ``_b``: struct (distance, cluster) of the nearest centre.
 
@@ -102,6 +133,8 @@ def _nearest(points: DataFrame, key: Sequence[str], centres: Centres) -> DataFra
     own model's centre list, so the expression size does not grow with
     the number of models.
     """
+    if sum(len(cs) for cs in centres.values()) <= LITERAL_CENTRES:
+        return _nearest_literal(points, key, centres)
     table = F.broadcast(centre_lists(points.sparkSession, points, key, centres))
     joined = points.join(table, list(key))
 
