@@ -84,12 +84,12 @@ def export_matchup_files(spark: SparkSession, tables: str) -> DataFrame:
     """Write the matchup, segment-pair and pair tables as CSV; return the matchup file read back."""
     out = scratch_folder(spark, "matchups")
     bat, bowl = segments_by_role(spark, tables)
-    modelled = D.modelled_deliveries(D.deliveries(read_feed(spark, tables))).persist()
+    modelled = D.modelled_deliveries(D.deliveries(read_feed(spark, tables)))
     pairs = P.pair_probabilities(modelled).persist()
     matchups = attach_clusters(pairs, bat, bowl).select(*MATCHUP_COLUMNS).persist()
     csv_files.write_probabilities(matchups, f"{out}/matchups", "matchups")
     csv_files.write_probabilities(P.cluster_probabilities(matchups), f"{out}/clusters", "clusters")
     csv_files.write_probabilities(pairs, f"{out}/pairs", "pairs")
-    for df in (matchups, pairs, modelled):
+    for df in (matchups, pairs):
         df.unpersist()
     return csv_files.read_probabilities(spark, f"{out}/matchups", "matchups")
