@@ -42,6 +42,11 @@ def write_deliveries(spark: SparkSession, tables: str, out: str) -> DataFrame:
     return D.superseded_counts(feed)
 
 
+def feed_load_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows loading drops: lines of other tags and superseded ball copies, with deliveries kept."""
+    return D.superseded_counts(read_feed(spark, tables))
+
+
 def extract_match_info(spark: SparkSession, tables: str) -> DataFrame:
     """One row of match facts per match, from the info lines heading each match file."""
     return D.match_info(read_feed(spark, tables))
@@ -222,4 +227,11 @@ ranked AS (
 SELECT batter, rank, bowler, pw, balls FROM ranked WHERE rank <= 3
 """
 
+FEED_LOAD_COUNTS_SQL = """
+SELECT count(*) FILTER (WHERE tag IS DISTINCT FROM 'ball') AS other_tags,
+       count(*) FILTER (WHERE tag = 'ball') - count(DISTINCT (match_id, line_no)) FILTER (WHERE tag = 'ball') AS superseded,
+       count(DISTINCT (match_id, line_no)) FILTER (WHERE tag = 'ball') AS deliveries
+FROM ball_feed
+"""
+
 PAIR_PROBABILITY_COLUMNS = ["batter", "bowler", *PROB_COLUMNS]
