@@ -65,6 +65,27 @@ def seed_centres(points: DataFrame, key: Sequence[str], k: int, seed: int = 1) -
     return spark.createDataFrame(rows, schema)
 
 
+POINTS_PER_PARTITION = 200_000
+
+
+def sized_for_rounds(points: DataFrame) -> DataFrame:
+    """Cache the points in as many partitions as their size needs.
+
+    Every round scans the points once, so tiny inputs spread over many
+    partitions pay task overhead per round for nothing, while millions
+    of players still get one task per ``POINTS_PER_PARTITION`` rows.
+    """
+    cached = points.persist()
+    rows = cached.count()
+    wanted = max(1, -(-rows // POINTS_PER_PARTITION))
+    if wanted >= cached.rdd.getNumPartitions():
+        return cached
+    sized = cached.coalesce(wanted).persist()
+    sized.count()
+    cached.unpersist()
+    return sized
+
+
 def centres_from_rows(rows: DataFrame, key: Sequence[str]) -> Centres:
     """Collect a (key, cluster, features) table of centres: k rows per model."""
     out: Centres = {}

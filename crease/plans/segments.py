@@ -91,7 +91,7 @@ def fit_segments(
     The points (one row per player) stay cached for the seeding, every
     round and the final assignment.
     """
-    points = points.persist()
+    points = K.sized_for_rounds(points)
     seeds = K.seed_centres(points, ROLE, k, seed)
     init = K.centres_from_rows(seeds, ROLE)
     centres, rounds = K.fit(points, ROLE, init, tol, max_iter, state_dir)
@@ -146,7 +146,7 @@ def seed_centroids(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _seeded(spark: SparkSession, tables: str):
-    points = points_of(spark, tables).persist()
+    points = K.sized_for_rounds(points_of(spark, tables))
     seeds = K.seed_centres(points, ROLE, K_SEGMENTS, SEED).select("role", "cluster", "features")
     centres = K.centres_from_rows(seeds, ROLE)
     return points, seeds, centres
@@ -173,7 +173,7 @@ def centroid_shift(spark: SparkSession, tables: str) -> DataFrame:
 
 def segment_profiles(spark: SparkSession, tables: str) -> DataFrame:
     """Size, mean profile and within-segment cost of every final segment."""
-    points = points_of(spark, tables).persist()
+    points = K.sized_for_rounds(points_of(spark, tables))
     assigned, _, _ = fit_segments(points)
     return K.profiles(assigned, points, ROLE, DIMS)
 
@@ -184,7 +184,7 @@ def kmeans_cost_by_k(spark: SparkSession, tables: str, ks: tuple[int, ...] = (2,
     All (role, k) models iterate together: one pass over the points per
     round.  Seeds for every k are prefixes of one hash ordering.
     """
-    points = points_of(spark, tables).persist()
+    points = K.sized_for_rounds(points_of(spark, tables))
     top = K.centres_from_rows(K.seed_centres(points, ROLE, max(ks), SEED), ROLE)
     init = {(role, k): cs[:k] for (role,), cs in top.items() for k in ks}
     swept = points.select("role", F.explode(F.array(*[F.lit(k) for k in ks])).alias("k"), "player", "features")
