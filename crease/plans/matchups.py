@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from crease.operators import deliveries as D
 from crease.operators import probabilities as P
 from crease.plans import segments as G
+from crease.plans.feed import DELIVERIES_CTES, PAIR_COUNTS_CTE
+from crease.plans.segments import KMEANS_CTES
 from crease.schemas import PROB_COLUMNS
 from crease.session import scratch_folder
 from crease.sources import csv_files
@@ -93,3 +95,48 @@ def export_matchup_files(spark: SparkSession, tables: str) -> DataFrame:
     for df in (matchups, pairs):
         df.unpersist()
     return csv_files.read_probabilities(spark, f"{out}/matchups", "matchups")
+
+
+# Reference SQL (DuckDB) -------------------------------------------------
+
+MATCHUP_CTES = f"""{KMEANS_CTES}, {DELIVERIES_CTES}, {PAIR_COUNTS_CTE},
+matchups AS (
+  SELECT CAST(b.cluster AS INTEGER) AS bat_cluster, CAST(w.cluster AS INTEGER) AS bowl_cluster, p.batter, p.bowler,
+         p.p0, p.p1, p.p2, p.p3, p.p4, p.p6, p.pw
+  FROM pair_probs p JOIN bat_segments b ON b.player = p.batter JOIN bowl_segments w ON w.player = p.bowler),
+cluster_probs AS (
+  SELECT bat_cluster, bowl_cluster, avg(p0) AS p0, avg(p1) AS p1, avg(p2) AS p2, avg(p3) AS p3, avg(p4) AS p4,
+         avg(p6) AS p6, avg(pw) AS pw
+  FROM matchups GROUP BY bat_cluster, bowl_cluster)
+"""
+
+BUILD_MATCHUP_TABLE_SQL = f"WITH RECURSIVE {MATCHUP_CTES} SELECT * FROM matchups"
+
+EXPORT_MATCHUP_FILES_SQL = BUILD_MATCHUP_TABLE_SQL
+
+CLUSTER_OUTCOME_PROBABILITIES_SQL = f"WITH RECURSIVE {MATCHUP_CTES} SELECT * FROM cluster_probs"
+
+WEIGHTED_CLUSTER_OUTCOME_PROBABILITIES_SQL = f"""
+WITH RECURSIVE {MATCHUP_CTES},
+sums AS (
+  SELECT CAST(b.cluster AS INTEGER) AS bat_cluster, CAST(w.cluster AS INTEGER) AS bowl_cluster, count(*) AS pairs,
+         CAST(sum(c.balls) AS BIGINT) AS balls, sum(n0) AS n0, sum(n1) AS n1, sum(n2) AS n2, sum(n3) AS n3,
+         sum(n4) AS n4, sum(n6) AS n6, sum(nw) AS nw
+  FROM pair_counts c JOIN bat_segments b ON b.player = c.batter JOIN bowl_segments w ON w.player = c.bowler
+  GROUP BY 1, 2)
+SELECT bat_cluster, bowl_cluster, pairs, balls, n0 / balls AS p0, n1 / balls AS p1, n2 / balls AS p2,
+       n3 / balls AS p3, n4 / balls AS p4, n6 / balls AS p6, nw / balls AS pw
+FROM sums
+"""
+
+BATTER_PROFILE_VS_BOWLER_SEGMENTS_SQL = f"""
+WITH RECURSIVE {MATCHUP_CTES},
+faced AS (SELECT m.batter, m.bowler, m.outcome, CAST(w.cluster AS INTEGER) AS bowl_cluster
+          FROM modelled m JOIN bowl_segments w ON w.player = m.bowler)
+SELECT batter, bowl_cluster, count(*) AS balls, count(DISTINCT bowler) AS bowlers,
+       count(*) FILTER (WHERE outcome = '0') / count(*) AS p0, count(*) FILTER (WHERE outcome = '1') / count(*) AS p1,
+       count(*) FILTER (WHERE outcome = '2') / count(*) AS p2, count(*) FILTER (WHERE outcome = '3') / count(*) AS p3,
+       count(*) FILTER (WHERE outcome = '4') / count(*) AS p4, count(*) FILTER (WHERE outcome = '6') / count(*) AS p6,
+       count(*) FILTER (WHERE outcome = 'w') / count(*) AS pw
+FROM faced GROUP BY batter, bowl_cluster HAVING count(*) > 10
+"""

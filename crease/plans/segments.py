@@ -309,3 +309,118 @@ SELECT s.role, sum({" + ".join(f"(s.features[{i + 1}] - u.features[{i + 1}]) * (
        AS shift
 FROM seeds s JOIN updated u USING (role, cluster) GROUP BY s.role
 """
+
+
+def _distances_sql(point: str, centres: str) -> str:
+    """DuckDB list of squared distances from ``point`` to every centre in ``centres``."""
+    terms = " + ".join(f"({point}[{i + 1}] - z[{i + 1}]) * ({point}[{i + 1}] - z[{i + 1}])" for i in range(DIMS))
+    return f"list_transform({centres}, lambda z: {terms})"
+
+
+def _moved_sql(new: str, old: str) -> str:
+    terms = " + ".join(f"({new}[i][{d + 1}] - {old}[i][{d + 1}]) * ({new}[i][{d + 1}] - {old}[i][{d + 1}])" for d in range(DIMS))
+    return f"list_sum(list_transform(range(1, len({new}) + 1), lambda i: {terms}))"
+
+
+# Lloyd iterations for every role and every k from 2 to 8 at once, as a
+# recursive CTE: one row per (role, k, round) holding the centre list.
+KMEANS_CTES = CAREERS_CTES + f""",
+seeds_all AS (
+  SELECT role, CAST(rn - 1 AS INTEGER) AS cluster, features FROM (
+    SELECT *, row_number() OVER (PARTITION BY role ORDER BY
+      CAST(CAST(concat('0x', substr(md5(concat_ws(':', '1', player)), 1, 8)) AS BIGINT) AS DOUBLE) / 4294967296,
+      player) AS rn
+    FROM points) WHERE rn <= 8),
+ks AS (SELECT unnest([2, 3, 4, 5, 6, 7, 8]) AS k),
+init AS (
+  SELECT s.role, ks.k, list(s.features ORDER BY s.cluster) AS centres
+  FROM seeds_all s JOIN ks ON s.cluster < ks.k GROUP BY s.role, ks.k),
+km(role, k, rnd, centres, done) AS (
+  SELECT role, k, 0, centres, false FROM init
+  UNION ALL
+  SELECT role, k, rnd, centres, done FROM (
+    WITH cur AS (SELECT * FROM km WHERE NOT done AND rnd < {MAX_ROUNDS}),
+    dists AS (
+      SELECT p.role, c.k, p.features AS f, {_distances_sql("p.features", "c.centres")} AS d
+      FROM points p JOIN cur c USING (role)),
+    assigned AS (SELECT role, k, f, list_position(d, list_min(d)) AS cl FROM dists),
+    means AS (
+      SELECT role, k, cl, [{", ".join(f"avg(f[{i + 1}])" for i in range(DIMS))}] AS m
+      FROM assigned GROUP BY role, k, cl),
+    slots AS (SELECT role, k, rnd, centres, unnest(range(1, len(centres) + 1)) AS i FROM cur),
+    packed AS (
+      SELECT s.role, s.k, s.rnd + 1 AS rnd, list(coalesce(m.m, s.centres[s.i]) ORDER BY s.i) AS centres,
+             any_value(s.centres) AS old
+      FROM slots s LEFT JOIN means m ON m.role = s.role AND m.k = s.k AND m.cl = s.i
+      GROUP BY s.role, s.k, s.rnd)
+    SELECT role, k, rnd, centres, {_moved_sql("centres", "old")} <= {TOLERANCE} AS done FROM packed)),
+final_centres AS (
+  SELECT km.role, km.k, km.rnd AS rounds, km.centres
+  FROM km JOIN (SELECT role, k, max(rnd) AS last FROM km GROUP BY role, k) x
+    ON km.role = x.role AND km.k = x.k AND km.rnd = x.last),
+final_dists AS (
+  SELECT p.role, f.k, f.rounds, p.player, p.features, {_distances_sql("p.features", "f.centres")} AS d
+  FROM points p JOIN final_centres f USING (role)),
+final_assigned AS (
+  SELECT role, k, rounds, player, features, CAST(list_position(d, list_min(d)) - 1 AS INTEGER) AS cluster,
+         list_min(d) AS distance
+  FROM final_dists),
+segments AS (SELECT role, player, cluster, features FROM final_assigned WHERE k = {K_SEGMENTS}),
+bat_segments AS (SELECT player, cluster FROM segments WHERE role = 'bat'),
+bowl_segments AS (SELECT player, cluster FROM segments WHERE role = 'bowl')
+"""
+
+SEGMENT_BATTERS_SQL = f"WITH RECURSIVE {KMEANS_CTES} SELECT player, cluster FROM bat_segments"
+
+SEGMENT_BOWLERS_SQL = f"WITH RECURSIVE {KMEANS_CTES} SELECT player, cluster FROM bowl_segments"
+
+EXPORT_SEGMENT_ASSIGNMENTS_SQL = f"WITH RECURSIVE {KMEANS_CTES} SELECT role, player, cluster FROM segments"
+
+KMEANS_COST_BY_K_SQL = f"""
+WITH RECURSIVE {KMEANS_CTES}
+SELECT role, CAST(k AS INTEGER) AS k, CAST(max(rounds) AS INTEGER) AS rounds, count(*) AS players,
+       sum(distance) AS cost
+FROM final_assigned GROUP BY role, k
+"""
+
+SEGMENT_PROFILES_SQL = f"""
+WITH RECURSIVE {KMEANS_CTES},
+profile_means AS (
+  SELECT role, cluster, count(*) AS members, [{", ".join(f"avg(features[{i + 1}])" for i in range(DIMS))}] AS centre
+  FROM segments GROUP BY role, cluster)
+SELECT s.role, s.cluster, any_value(m.members) AS members, any_value(m.centre) AS features,
+       sum({" + ".join(f"(s.features[{i + 1}] - m.centre[{i + 1}]) * (s.features[{i + 1}] - m.centre[{i + 1}])" for i in range(DIMS))})
+         AS cost
+FROM segments s JOIN profile_means m USING (role, cluster)
+GROUP BY s.role, s.cluster
+"""
+
+
+def _status_sql(rows: str, features: str) -> str:
+    return f"""
+  SELECT r.player, CASE WHEN count(*) > 1 THEN 'conflicting' WHEN any_value(f.features) IS NULL THEN 'no_features'
+                        ELSE 'ok' END AS status
+  FROM {rows} r LEFT JOIN {features} f USING (player) GROUP BY r.player"""
+
+
+def _coverage_sql() -> str:
+    from crease.plans.feed import DELIVERIES_CTES
+
+    return f"""
+WITH {CAREERS_CTES}, {DELIVERIES_CTES},
+bat_status AS ({_status_sql("batting_rows", "bat_features")}),
+bowl_status AS ({_status_sql("bowling_rows", "bowl_features")}),
+named AS (
+  SELECT 'bat' AS role, player, count(*) AS deliveries FROM (
+    SELECT DISTINCT match_id, line_no, unnest([striker, non_striker]) AS player FROM deliveries)
+  WHERE player IS NOT NULL GROUP BY player
+  UNION ALL
+  SELECT 'bowl', bowler, count(*) FROM deliveries WHERE bowler IS NOT NULL GROUP BY bowler)
+SELECT n.role, n.player, n.deliveries, coalesce(s.status, 'no_career') AS status
+FROM named n LEFT JOIN (
+  SELECT 'bat' AS role, * FROM bat_status UNION ALL SELECT 'bowl', * FROM bowl_status) s
+  ON s.role = n.role AND s.player = n.player
+"""
+
+
+CAREER_COVERAGE_REPORT_SQL = _coverage_sql()
