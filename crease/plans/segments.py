@@ -37,12 +37,12 @@ def load_bowling_careers(spark: SparkSession, tables: str) -> DataFrame:
     return C.bowling_careers(read_bowling_careers(spark, tables))
 
 
-def batting_quarantine(spark: SparkSession, tables: str) -> DataFrame:
+def batting_career_quarantine(spark: SparkSession, tables: str) -> DataFrame:
     """Batting rows with empty or non-numeric read fields, with the field name."""
     return C.career_quarantine(read_batting_careers(spark, tables), BATTING_HEADER, C.BATTING_FIELDS)
 
 
-def bowling_quarantine(spark: SparkSession, tables: str) -> DataFrame:
+def bowling_career_quarantine(spark: SparkSession, tables: str) -> DataFrame:
     """Bowling rows with empty or non-numeric read fields, with the field name."""
     return C.career_quarantine(read_bowling_careers(spark, tables), BOWLING_HEADER, C.BOWLING_FIELDS)
 
@@ -70,7 +70,7 @@ def points_of(spark: SparkSession, tables: str, roles: tuple[str, ...] = ("bat",
     return points.filter(F.col("features").isNotNull()).select("role", "player", "features")
 
 
-def left_out_players(spark: SparkSession, tables: str) -> DataFrame:
+def players_left_out_of_segments(spark: SparkSession, tables: str) -> DataFrame:
     """Players not segmented because of unusable statistics: role, player, reason."""
     bat = C.career_status(read_batting_careers(spark, tables), BATTING_HEADER, C.batting_features)
     bowl = C.career_status(read_bowling_careers(spark, tables), BOWLING_HEADER, C.bowling_features)
@@ -424,3 +424,28 @@ FROM named n LEFT JOIN (
 
 
 CAREER_COVERAGE_REPORT_SQL = _coverage_sql()
+
+
+def _quarantine_sql(table: str, header: list[str], columns: list[str], fields: dict[str, str]) -> str:
+    is_header = " AND ".join(f"{c} IS NOT DISTINCT FROM '{h}'" for c, h in zip(columns, header))
+    cells = " UNION ALL ".join(f"SELECT player, '{name}' AS field, {src} AS value FROM kept" for name, src in fields.items())
+    return f"""
+WITH kept AS (SELECT * FROM {table} WHERE NOT ({is_header})),
+cells AS ({cells})
+SELECT DISTINCT player, field, value FROM cells
+WHERE value IS NULL
+   OR (trim(value) <> '-' AND NOT regexp_full_match(trim(value), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)'))
+"""
+
+
+BATTING_CAREER_QUARANTINE_SQL = _quarantine_sql("batting_careers", BATTING_HEADER, BATTING_CAREER_COLUMNS, C.BATTING_FIELDS)
+BOWLING_CAREER_QUARANTINE_SQL = _quarantine_sql("bowling_careers", BOWLING_HEADER, BOWLING_CAREER_COLUMNS, C.BOWLING_FIELDS)
+
+PLAYERS_LEFT_OUT_OF_SEGMENTS_SQL = f"""
+WITH {CAREERS_CTES},
+bat_status AS ({_status_sql("batting_rows", "bat_features")}),
+bowl_status AS ({_status_sql("bowling_rows", "bowl_features")})
+SELECT role, player, status AS reason FROM (
+  SELECT 'bat' AS role, * FROM bat_status UNION ALL SELECT 'bowl', * FROM bowl_status)
+WHERE status <> 'ok'
+"""
