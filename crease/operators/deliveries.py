@@ -41,7 +41,7 @@ def latest_copies(feed: DataFrame, tag: str, columns: list[str]) -> DataFrame:
 
     Keeps ``columns`` plus the keys and ``ingested_at``.  The maximum of a
     struct led by ``ingested_at`` picks the latest copy deterministically;
-    ties are identical rows by the feed's contract.
+    copies sharing the latest time are identical rows in this feed.
     """
     rows = by_match(feed.filter(F.col("tag") == F.lit(tag)))
     latest = rows.groupBy("match_id", "line_no").agg(

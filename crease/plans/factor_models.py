@@ -90,7 +90,7 @@ def resolve_pairs_with_factors(spark: SparkSession, tables: str) -> DataFrame:
     return R.resolve_with_factors(requests, pairs_of(spark, tables), factors)
 
 
-# Reference SQL (DuckDB) -------------------------------------------------
+# The same results stated as SQL (DuckDB) -------------------------------------------------
 
 INDEX_CTE = """
 player_counts AS (

@@ -90,7 +90,7 @@ def most_dangerous_bowlers_per_batter(spark: SparkSession, tables: str) -> DataF
     return P.top_bowlers_by_wicket_share(pair_table_of(spark, tables), 3)
 
 
-# Reference SQL (DuckDB) -------------------------------------------------
+# The same results stated as SQL (DuckDB) -------------------------------------------------
 
 # Settled deliveries and classified outcomes, shared by the SQL below.
 DELIVERIES_CTES = r"""

@@ -97,7 +97,7 @@ def export_matchup_files(spark: SparkSession, tables: str) -> DataFrame:
     return csv_files.read_probabilities(spark, f"{out}/matchups", "matchups")
 
 
-# Reference SQL (DuckDB) -------------------------------------------------
+# The same results stated as SQL (DuckDB) -------------------------------------------------
 
 MATCHUP_CTES = f"""{KMEANS_CTES}, {DELIVERIES_CTES}, {PAIR_COUNTS_CTE},
 matchups AS (

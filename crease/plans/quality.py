@@ -44,7 +44,7 @@ def derive_bowling_careers_from_feed(spark: SparkSession, tables: str) -> DataFr
     return C.bowling_from_feed(deliveries_of(spark, tables))
 
 
-# Reference SQL (DuckDB) -------------------------------------------------
+# The same results stated as SQL (DuckDB) -------------------------------------------------
 
 QUARANTINE_BAD_DELIVERIES_SQL = f"""
 WITH {DELIVERIES_CTES},

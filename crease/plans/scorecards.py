@@ -71,7 +71,7 @@ def batter_survival_status(spark: SparkSession, tables: str) -> DataFrame:
     return scored.select("match_id", "line_no", "innings", "batter", "survival", "status")
 
 
-# Reference SQL (DuckDB) -------------------------------------------------
+# The same results stated as SQL (DuckDB) -------------------------------------------------
 
 DISMISSAL_SQL = "(wicket_kind IS NOT NULL AND wicket_kind <> '' AND wicket_kind <> 'retired hurt')"
 

@@ -217,7 +217,7 @@ def career_coverage_report(spark: SparkSession, tables: str) -> DataFrame:
     return C.coverage(deliveries_of(spark, tables), bat, bowl)
 
 
-# Reference SQL (DuckDB) -------------------------------------------------
+# The same results stated as SQL (DuckDB) -------------------------------------------------
 
 def _decimal_sql(column: str) -> str:
     return (
