@@ -53,7 +53,7 @@ def latest_copies(feed: DataFrame, tag: str, columns: list[str]) -> DataFrame:
 def over_number(over_ball) -> F.Column:
     """Over number (1-based) from an ``over.ball`` label; null when it does not parse."""
     return F.when(
-        over_ball.rlike(_OVER_BALL), F.substring_index(over_ball, ".", 1).cast("int") + F.lit(1)
+        over_ball.rlike(_OVER_BALL), F.substring_index(over_ball, ".", 1).try_cast("int") + F.lit(1)
     )
 
 

@@ -103,7 +103,7 @@ deliveries AS (
          CAST(row_number() OVER (PARTITION BY match_id, innings ORDER BY line_no) AS INTEGER) AS seq,
          over_ball,
          CASE WHEN regexp_full_match(over_ball, '[0-9]+\.[0-9]+')
-              THEN CAST(split_part(over_ball, '.', 1) AS INTEGER) + 1 END AS over_no,
+              THEN TRY_CAST(split_part(over_ball, '.', 1) AS INTEGER) + 1 END AS over_no,
          NOT coalesce(extra_kind IN ('wides', 'noballs'), false) AS legal,
          batting_team, striker, non_striker, bowler, runs_off_bat, extras, extra_kind,
          wicket_kind, player_out, timezone('UTC', ingested_at) AS ingested_at
