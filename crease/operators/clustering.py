@@ -122,20 +122,36 @@ def centre_lists(spark: SparkSession, points: DataFrame, key: Sequence[str], cen
 LITERAL_CENTRES = 16
 
 
-def _nearest_literal(points: DataFrame, key: Sequence[str], centres: Centres) -> DataFrame:
-    expr = None
+def _sql_value(value) -> str:
+    """A SQL literal for a key value or a centre coordinate (doubles exact, as ``D`` literals)."""
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    if isinstance(value, float):
+        return f"{value!r}D"
+    return str(value)
+
+
+def _nearest_sql(key: Sequence[str], centres: Centres) -> str:
+    """The nearest-centre struct as one SQL expression, built without a JVM call per term."""
+    branches = []
     for values, model_centres in centres.items():
-        candidates = F.array_min(
-            F.array(
-                *[
-                    F.struct(squared_distance(F.col("features"), c).alias("distance"), F.lit(i).alias("cluster"))
-                    for i, c in enumerate(model_centres)
-                ]
+        cond = " AND ".join(f"`{c}` = {_sql_value(v)}" for c, v in zip(key, values))
+        candidates = []
+        for i, centre in enumerate(model_centres):
+            terms = " + ".join(
+                f"(features[{d}] - {_sql_value(float(x))}) * (features[{d}] - {_sql_value(float(x))})"
+                for d, x in enumerate(centre)
             )
-        )
-        cond = _model_condition(key, values)
-        expr = F.when(cond, candidates) if expr is None else expr.when(cond, candidates)
-    return points.filter(_any_model(key, centres)).withColumn("_b", expr)
+            candidates.append(f"named_struct('distance', {terms}, 'cluster', {i})")
+        branches.append(f"WHEN {cond} THEN array_min(array({', '.join(candidates)}))")
+    return f"CASE {' '.join(branches)} END"
+
+
+def _nearest_literal(points: DataFrame, key: Sequence[str], centres: Centres) -> DataFrame:
+    known = " OR ".join(
+        "(" + " AND ".join(f"`{c}` = {_sql_value(v)}" for c, v in zip(key, values)) + ")" for values in centres
+    )
+    return points.filter(F.expr(known)).withColumn("_b", F.expr(_nearest_sql(key, centres)))
 
 
 def _any_model(key: Sequence[str], centres: Centres) -> F.Column:
