@@ -70,3 +70,11 @@ def draw_runs(cdf: Column, u: Column) -> Column:
     for i, run in enumerate([0, 1, 2, 3, 4]):
         expr = expr.when(cdf.getItem(i) > u, F.lit(run))
     return expr.otherwise(F.lit(6))
+
+
+def draw_runs_from_thresholds(thresholds: list[Column], u: Column) -> Column:
+    """``draw_runs`` over the first five thresholds given as separate, non-null columns."""
+    expr = None
+    for threshold, run in zip(thresholds, [0, 1, 2, 3, 4]):
+        expr = F.when(threshold > u, F.lit(run)) if expr is None else expr.when(threshold > u, F.lit(run))
+    return expr.otherwise(F.lit(6))
