@@ -8,7 +8,7 @@ an unsigned 32-bit integer and divided by 2**32, giving [0, 1).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TWO_POW_32 = 4294967296.0
@@ -24,3 +24,10 @@ def hash_uniform(seed, key: Column) -> Column:
 def delivery_id(match_id: Column, line_no: Column) -> Column:
     """Numeric delivery id ``match_id * 10000 + line_no`` used to key random draws."""
     return match_id * F.lit(10000) + line_no
+
+
+def table_identity(df: DataFrame) -> str:
+    """Row count and summed row hashes: equal for the same rows in any order, else different."""
+    hashed = df.select(F.xxhash64(*df.columns).cast("decimal(38,0)").alias("h"))
+    row = hashed.agg(F.count("h").alias("n"), F.sum("h").alias("s")).first()
+    return f"{row['n']}:{row['s']}"

@@ -8,16 +8,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def squared_distance(features: Column, centre: Sequence[float]) -> Column:
-    """Squared Euclidean distance from an array column to a literal point."""
-    total = None
-    for i, value in enumerate(centre):
-        diff = features.getItem(i) - F.lit(float(value))
-        term = diff * diff
-        total = term if total is None else total + term
-    return total
-
-
 def squared_distance_cols(a: Column, b: Column, dims: int) -> Column:
     """Squared Euclidean distance between two array columns of length ``dims``."""
     total = None

@@ -22,12 +22,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crease.functions.hashing import hash_uniform
-from crease.functions.vectors import squared_distance, squared_distance_cols
+from crease.functions.hashing import hash_uniform, table_identity
+from crease.functions.vectors import squared_distance_cols
 
 Centres = dict[tuple, list[list[float]]]
 
@@ -65,27 +66,6 @@ def seed_centres(points: DataFrame, key: Sequence[str], k: int, seed: int = 1) -
     return spark.createDataFrame(rows, schema)
 
 
-POINTS_PER_PARTITION = 200_000
-
-
-def sized_for_rounds(points: DataFrame) -> DataFrame:
-    """Cache the points in as many partitions as their size needs.
-
-    Every round scans the points once, so tiny inputs spread over many
-    partitions pay task overhead per round for nothing, while millions
-    of players still get one task per ``POINTS_PER_PARTITION`` rows.
-    """
-    cached = points.persist()
-    rows = cached.count()
-    wanted = max(1, -(-rows // POINTS_PER_PARTITION))
-    if wanted >= cached.rdd.getNumPartitions():
-        return cached
-    sized = cached.coalesce(wanted).persist()
-    sized.count()
-    cached.unpersist()
-    return sized
-
-
 def centres_from_rows(rows: DataFrame, key: Sequence[str]) -> Centres:
     """Collect a (key, cluster, features) table of centres: k rows per model."""
     out: Centres = {}
@@ -102,26 +82,6 @@ def _model_condition(key: Sequence[str], values: tuple) -> F.Column:
     return cond
 
 
-def centre_lists(spark: SparkSession, points: DataFrame, key: Sequence[str], centres: Centres) -> DataFrame:
-    """One row per model: key columns and ``_centres``, its centre vectors in cluster order.
-
-    Bounded by the number of models, so it is always safe to broadcast.
-    """
-    schema = T.StructType(
-        [points.schema[c] for c in key]
-        + [T.StructField("_centres", T.ArrayType(T.ArrayType(T.DoubleType())))]
-    )
-    rows = [(*m, [[float(x) for x in c] for c in cs]) for m, cs in centres.items()]
-    return spark.createDataFrame(rows, schema)
-
-
-# Up to this many centres in total are inlined as literals: no broadcast
-# job per round and the distance stays in generated code.  Larger model
-# sets (k sweeps) switch to a broadcast of one centre list per model so
-# the expression does not outgrow code generation.
-LITERAL_CENTRES = 16
-
-
 def _sql_value(value) -> str:
     """A SQL literal for a key value or a centre coordinate (doubles exact, as ``D`` literals)."""
     if isinstance(value, str):
@@ -131,49 +91,24 @@ def _sql_value(value) -> str:
     return str(value)
 
 
-def _nearest_sql(key: Sequence[str], centres: Centres) -> str:
-    """The nearest-centre struct as one SQL expression, built without a JVM call per term."""
+def _centres_sql(key: Sequence[str], centres: Centres) -> str:
+    """The centre list of a point's model as one SQL expression, built without a JVM call per number."""
     branches = []
     for values, model_centres in centres.items():
         cond = " AND ".join(f"`{c}` = {_sql_value(v)}" for c, v in zip(key, values))
-        candidates = []
-        for i, centre in enumerate(model_centres):
-            terms = " + ".join(
-                f"(features[{d}] - {_sql_value(float(x))}) * (features[{d}] - {_sql_value(float(x))})"
-                for d, x in enumerate(centre)
-            )
-            candidates.append(f"named_struct('distance', {terms}, 'cluster', {i})")
-        branches.append(f"WHEN {cond} THEN array_min(array({', '.join(candidates)}))")
+        rows = ", ".join(f"array({', '.join(_sql_value(float(x)) for x in centre)})" for centre in model_centres)
+        branches.append(f"WHEN {cond} THEN array({rows})")
     return f"CASE {' '.join(branches)} END"
 
 
-def _nearest_literal(points: DataFrame, key: Sequence[str], centres: Centres) -> DataFrame:
-    known = " OR ".join(
-        "(" + " AND ".join(f"`{c}` = {_sql_value(v)}" for c, v in zip(key, values)) + ")" for values in centres
-    )
-    return points.filter(F.expr(known)).withColumn("_b", F.expr(_nearest_sql(key, centres)))
-
-
-def _any_model(key: Sequence[str], centres: Centres) -> F.Column:
-    cond = None
-    for values in centres:
-        term = _model_condition(key, values)
-        cond = term if cond is None else cond | term
-    return cond
-
-
 def _nearest(points: DataFrame, key: Sequence[str], centres: Centres) -> DataFrame:
     """Points of the given models with ``_b``: struct (distance, cluster) of the nearest centre.
 
     Squared Euclidean distance; the smallest cluster number wins ties
     because structs compare field by field.  Each point meets only its
-    own model's centre list, so the expression size does not grow with
-    the number of models.
+    own model's centres.
     """
-    if sum(len(cs) for cs in centres.values()) <= LITERAL_CENTRES:
-        return _nearest_literal(points, key, centres)
-    table = F.broadcast(centre_lists(points.sparkSession, points, key, centres))
-    joined = points.join(table, list(key))
+    known = points.withColumn("_centres", F.expr(_centres_sql(key, centres))).filter(F.col("_centres").isNotNull())
 
     def distance(c):
         return F.aggregate(
@@ -183,7 +118,7 @@ def _nearest(points: DataFrame, key: Sequence[str], centres: Centres) -> DataFra
     candidates = F.transform(
         F.col("_centres"), lambda c, i: F.struct(distance(c).alias("distance"), i.alias("cluster"))
     )
-    return joined.withColumn("_b", F.array_min(candidates)).drop("_centres")
+    return known.withColumn("_b", F.array_min(candidates)).drop("_centres")
 
 
 def assign(points: DataFrame, key: Sequence[str], centres: Centres) -> DataFrame:
@@ -218,6 +153,7 @@ _STATE_SCHEMA = T.StructType(
         T.StructField("cluster", T.IntegerType()),
         T.StructField("features", T.ArrayType(T.DoubleType())),
         T.StructField("done", T.BooleanType()),
+        T.StructField("identity", T.StringType()),
     ]
 )
 
@@ -226,12 +162,15 @@ def _model_name(values: tuple) -> str:
     return "\u0001".join(str(v) for v in values)
 
 
-def _load_state(spark: SparkSession, state_dir: str, names: dict[str, tuple], expected_rows: int):
+def _load_state(spark: SparkSession, state_dir: str, names: dict[str, tuple], expected_rows: int, identity: str):
+    """The last complete round saved for these points, or None; raises for state of other points."""
     try:
         saved = spark.read.schema(_STATE_SCHEMA).parquet(state_dir)
-        counts = saved.groupBy("round").count().collect()
-    except Exception:
+    except AnalysisException:
         return None
+    if saved.filter(~F.col("identity").eqNullSafe(F.lit(identity))).head(1):
+        raise ValueError(f"{state_dir}: state of other data; name a new folder")
+    counts = saved.groupBy("round").count().collect()
     finished = sorted(r["round"] for r in counts if r["count"] == expected_rows)
     if not finished:
         return None
@@ -274,7 +213,8 @@ def fit(
     rounds each model ran.
 
     With ``state_dir`` the centres of every finished round are appended
-    there, and a rerun resumes from the last complete round.
+    there, and a rerun resumes from the last complete round.  State that
+    came from other points is refused.
     """
     spark = points.sparkSession
     dims = len(next(iter(init.values()))[0]) if init else 0
@@ -285,7 +225,8 @@ def fit(
     names = {_model_name(m): m for m in init}
     expected_rows = sum(len(cs) for cs in init.values())
     if state_dir is not None:
-        resumed = _load_state(spark, state_dir, names, expected_rows)
+        identity = table_identity(points)
+        resumed = _load_state(spark, state_dir, names, expected_rows, identity)
         if resumed is not None:
             last, centres, rounds = resumed
             active = {m for m in init if rounds[m] == last and m not in _finished_at(spark, state_dir, last, names)}
@@ -309,7 +250,7 @@ def fit(
                     finished.add(m)
             if state_dir is not None:
                 rows = [
-                    (_model_name(m), r, i, [float(x) for x in c], m not in active or m in finished)
+                    (_model_name(m), r, i, [float(x) for x in c], m not in active or m in finished, identity)
                     for m, cs in centres.items()
                     for i, c in enumerate(cs)
                 ]
@@ -321,16 +262,6 @@ def fit(
     return centres, rounds
 
 
-def centres_frame(spark: SparkSession, key: Sequence[str], key_types: Sequence[T.DataType], centres: Centres) -> DataFrame:
-    """Centres as a small DataFrame: key columns, cluster, features."""
-    schema = T.StructType(
-        [T.StructField(c, t) for c, t in zip(key, key_types)]
-        + [T.StructField("cluster", T.IntegerType()), T.StructField("features", T.ArrayType(T.DoubleType()))]
-    )
-    rows = [(*m, i, [float(x) for x in c]) for m, cs in centres.items() for i, c in enumerate(cs)]
-    return spark.createDataFrame(rows, schema)
-
-
 def update_step(assigned: DataFrame, points: DataFrame, seeds: DataFrame, key: Sequence[str], dims: int) -> DataFrame:
     """One update round as a table: members and mean per seed centre (empty keeps the seed)."""
     joined = assigned.join(points, [*key, "player"])

@@ -10,8 +10,10 @@ unknown players surface as unresolved rows instead of NaN or errors.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -72,27 +74,52 @@ def _model_path(model_dir: str, outcome: str) -> str:
     return f"{model_dir}/outcome={outcome}"
 
 
+def _claim(spark: SparkSession, folder: str, settings: tuple) -> None:
+    """Save the settings of a new model folder; raise if they differ from those of an old one."""
+    schema = "rank int, rounds int, regularisation double, seed int, identity string"
+    try:
+        saved = spark.read.schema(schema).parquet(folder).first()
+    except AnalysisException:
+        saved = None
+    if saved is None:
+        spark.createDataFrame([settings], schema).coalesce(1).write.mode("overwrite").parquet(folder)
+    elif tuple(saved) != settings:
+        raise ValueError(f"{folder}: models of other data or settings; name a new folder")
+
+
+def _saved_model(path: str) -> ALSModel | None:
+    try:
+        return ALSModel.load(path)
+    except (AnalysisException, Py4JJavaError) as error:
+        if "not exist" in str(error):
+            return None
+        raise
+
+
 def fit_models(ratings: DataFrame, model_dir: str | None = None, rank: int = RANK, rounds: int = ROUNDS,
-               reg: float = REGULARISATION, seed: int = SEED) -> dict[str, ALSModel]:
+               reg: float = REGULARISATION, seed: int = SEED, identity: str = "") -> dict[str, ALSModel]:
     """Seven independent explicit-feedback ALS fits, one per outcome.
 
-    With ``model_dir`` each fitted model is saved (its parameters travel
-    with it) and a rerun loads the saved ones, refitting only outcomes
-    whose models are missing.
+    With ``model_dir`` each fitted model is saved, and a rerun loads the saved
+    ones, refitting only outcomes whose models are missing.  Rank, rounds,
+    regularisation, seed and ``identity``, which names the training data, are saved
+    with them; a folder of other settings or data is refused.
     """
+    spark = ratings.sparkSession
+    if model_dir is not None:
+        _claim(spark, f"{model_dir}/settings", (rank, rounds, float(reg), seed, identity))
+    blocks = max(10, spark.sparkContext.defaultParallelism)
     cached = ratings.persist()
     models: dict[str, ALSModel] = {}
     try:
         for o in OUTCOMES:
-            if model_dir is not None:
-                try:
-                    models[o] = ALSModel.load(_model_path(model_dir, o))
-                    continue
-                except Exception:
-                    pass
+            saved = _saved_model(_model_path(model_dir, o)) if model_dir is not None else None
+            if saved is not None:
+                models[o] = saved
+                continue
             als = ALS(
                 rank=rank, maxIter=rounds, regParam=reg, seed=seed, userCol="user", itemCol="item",
-                ratingCol="rating", implicitPrefs=False, nonnegative=False, coldStartStrategy="nan",
+                ratingCol="rating", numUserBlocks=blocks, numItemBlocks=blocks, implicitPrefs=False, nonnegative=False, coldStartStrategy="nan",
             )
             model = als.fit(cached.filter(F.col("outcome") == o).select("user", "item", "rating"))
             if model_dir is not None:

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crease.session import keep
+
 PERCENTILES = [0.1, 0.25, 0.5, 0.75, 0.9]
 
 
@@ -39,7 +41,8 @@ def distinct_pairs_by_year(modelled_with_year: DataFrame, lg_k: int = 16) -> Dat
     """
     per_year = modelled_with_year.groupBy("year").agg(
         F.hll_sketch_agg(pair_key(F.col("batter"), F.col("bowler")), lg_k).alias("sketch")
-    ).cache()
+    )
+    per_year = keep(modelled_with_year.sparkSession, per_year, "pair-sketches")
     years = per_year.select(
         F.lit("year").alias("scope"), "year", F.hll_sketch_estimate("sketch").cast("double").alias("pairs")
     )

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crease.functions.hashing import table_identity
+from crease.session import keep
 from crease.functions.distributions import cdf_over_runs, clip01
 from crease.operators import factors as X
 from crease.operators import resolve as R
@@ -29,16 +31,16 @@ def index_players_by_frequency(spark: SparkSession, tables: str) -> DataFrame:
 
 def outcome_rating_triples(spark: SparkSession, tables: str) -> DataFrame:
     """Seven (outcome, user, item, rating) rows per observed pair."""
-    pairs = pairs_of(spark, tables).persist()
+    pairs = keep(spark, pairs_of(spark, tables), "pairs")
     return X.rating_triples(pairs, X.player_index(pairs))
 
 
 def trained_factors(spark: SparkSession, tables: str, model_dir: str | None = None):
     """(factor table, ratings, index) from seven ALS fits over the observed pairs."""
-    pairs = pairs_of(spark, tables).persist()
-    index = X.player_index(pairs).persist()
-    ratings = X.rating_triples(pairs, index).persist()
-    models = X.fit_models(ratings, model_dir)
+    pairs = keep(spark, pairs_of(spark, tables), "pairs")
+    index = keep(spark, X.player_index(pairs), "players")
+    ratings = keep(spark, X.rating_triples(pairs, index), "ratings")
+    models = X.fit_models(ratings, model_dir, identity=table_identity(pairs))
     return X.factor_table(models, index), ratings, index
 
 

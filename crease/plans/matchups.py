@@ -13,6 +13,7 @@ from crease.plans.segments import KMEANS_CTES
 from crease.schemas import PROB_COLUMNS
 from crease.session import scratch_folder
 from crease.sources import csv_files
+from crease.session import keep
 from crease.sources.tables import read_feed
 
 MATCHUP_COLUMNS = ["bat_cluster", "bowl_cluster", "batter", "bowler", *PROB_COLUMNS]
@@ -27,7 +28,7 @@ def attach_clusters(pairs: DataFrame, bat: DataFrame, bowl: DataFrame) -> DataFr
 
 def segments_by_role(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
     """(batter segments, bowler segments) as (player, cluster), from one joint fit."""
-    both = G.segments_of(spark, tables).cache()
+    both = keep(spark, G.segments_of(spark, tables), "segments")
     bat = both.filter(F.col("role") == "bat").select("player", "cluster")
     bowl = both.filter(F.col("role") == "bowl").select("player", "cluster")
     return bat, bowl
@@ -69,11 +70,13 @@ def weighted_cluster_outcome_probabilities(spark: SparkSession, tables: str) ->
 def batter_profile_vs_bowler_segments(spark: SparkSession, tables: str) -> DataFrame:
     """Each batter's outcome shares against each bowler segment, pooled over its bowlers."""
     bowl = G.segment_bowlers(spark, tables).select(F.col("player").alias("bowler"), F.col("cluster").alias("bowl_cluster"))
-    modelled = D.modelled_deliveries(D.deliveries(read_feed(spark, tables))).join(bowl, "bowler")
-    counts = modelled.groupBy("batter", "bowl_cluster").agg(
-        F.count(F.lit(1)).alias("balls"),
-        F.count_distinct("bowler").alias("bowlers"),
-        *[F.count_if(F.col("outcome") == F.lit(o)).alias(f"n_{o}") for o in ["0", "1", "2", "3", "4", "6", "w"]],
+    outcomes = ["0", "1", "2", "3", "4", "6", "w"]
+    # One row per pair before the join, so that a bowler of very many deliveries is no hot key.
+    per_pair = D.modelled_deliveries(D.deliveries(read_feed(spark, tables))).groupBy("batter", "bowler").agg(
+        F.count(F.lit(1)).alias("balls"), *[F.count_if(F.col("outcome") == F.lit(o)).alias(f"n_{o}") for o in outcomes]
+    )
+    counts = per_pair.join(bowl, "bowler").groupBy("batter", "bowl_cluster").agg(
+        F.sum("balls").alias("balls"), F.count(F.lit(1)).alias("bowlers"), *[F.sum(f"n_{o}").alias(f"n_{o}") for o in outcomes]
     )
     kept = counts.filter(F.col("balls") > 10)
     return kept.select(

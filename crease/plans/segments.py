@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from crease.session import keep
 from crease.operators import careers as C
 from crease.operators import clustering as K
 from crease.schemas import BATTING_CAREER_COLUMNS, BATTING_HEADER, BOWLING_CAREER_COLUMNS, BOWLING_HEADER
@@ -88,10 +89,10 @@ def fit_segments(
 ):
     """Fit every role in ``points``; returns (assignments, centres, rounds).
 
-    The points (one row per player) stay cached for the seeding, every
+    The points (one row per player) are written once for the seeding, every
     round and the final assignment.
     """
-    points = K.sized_for_rounds(points)
+    points = keep(points.sparkSession, points, "points")
     seeds = K.seed_centres(points, ROLE, k, seed)
     init = K.centres_from_rows(seeds, ROLE)
     centres, rounds = K.fit(points, ROLE, init, tol, max_iter, state_dir)
@@ -124,18 +125,19 @@ def segment_bowlers(spark: SparkSession, tables: str, k: int = K_SEGMENTS, tol:
     return segment_role(spark, tables, "bowl", k, tol, max_iter, state_dir)
 
 
-def segments_of(spark: SparkSession, tables: str) -> DataFrame:
+def segments_of(spark: SparkSession, tables: str, k: int = K_SEGMENTS, tol: float = TOLERANCE,
+                max_iter: int = MAX_ROUNDS, state_dir: str | None = None) -> DataFrame:
     """role, player, cluster for both roles from one joint fit."""
-    assigned, _, _ = fit_segments(points_of(spark, tables))
+    assigned, _, _ = fit_segments(points_of(spark, tables), k, tol, max_iter, SEED, state_dir)
     return assigned.select("role", "player", "cluster")
 
 
-def write_segments(spark: SparkSession, tables: str, out: str) -> None:
+def write_segments(spark: SparkSession, tables: str, out: str, k: int = K_SEGMENTS, tol: float = TOLERANCE,
+                   max_iter: int = MAX_ROUNDS, state_dir: str | None = None) -> None:
     """Write batter and bowler assignments as headerless CSV, one folder per role."""
-    segments = segments_of(spark, tables).cache()
+    segments = keep(spark, segments_of(spark, tables, k, tol, max_iter, state_dir), "segments")
     for role in ("bat", "bowl"):
         csv_files.write_assignments(segments.filter(F.col("role") == role), f"{out}/{role}")
-    segments.unpersist()
 
 
 def seed_centroids(spark: SparkSession, tables: str) -> DataFrame:
@@ -146,7 +148,7 @@ def seed_centroids(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _seeded(spark: SparkSession, tables: str):
-    points = K.sized_for_rounds(points_of(spark, tables))
+    points = keep(spark, points_of(spark, tables), "points")
     seeds = K.seed_centres(points, ROLE, K_SEGMENTS, SEED).select("role", "cluster", "features")
     centres = K.centres_from_rows(seeds, ROLE)
     return points, seeds, centres
@@ -173,7 +175,7 @@ def centroid_shift(spark: SparkSession, tables: str) -> DataFrame:
 
 def segment_profiles(spark: SparkSession, tables: str) -> DataFrame:
     """Size, mean profile and within-segment cost of every final segment."""
-    points = K.sized_for_rounds(points_of(spark, tables))
+    points = keep(spark, points_of(spark, tables), "points")
     assigned, _, _ = fit_segments(points)
     return K.profiles(assigned, points, ROLE, DIMS)
 
@@ -184,7 +186,7 @@ def kmeans_cost_by_k(spark: SparkSession, tables: str, ks: tuple[int, ...] = (2,
     All (role, k) models iterate together: one pass over the points per
     round.  Seeds for every k are prefixes of one hash ordering.
     """
-    points = K.sized_for_rounds(points_of(spark, tables))
+    points = keep(spark, points_of(spark, tables), "points")
     top = K.centres_from_rows(K.seed_centres(points, ROLE, max(ks), SEED), ROLE)
     init = {(role, k): cs[:k] for (role,), cs in top.items() for k in ks}
     swept = points.select("role", F.explode(F.array(*[F.lit(k) for k in ks])).alias("k"), "player", "features")

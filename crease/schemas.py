@@ -61,7 +61,6 @@ BOWLING_HEADER = ["Player", "Span", "Mat", "Inns", "Overs", "Mdns", "Runs", "Wkt
 OUTCOMES = ["0", "1", "2", "3", "4", "6", "w"]
 # Probability column for each outcome, in the same order.
 PROB_COLUMNS = ["p0", "p1", "p2", "p3", "p4", "p6", "pw"]
-RUN_VALUES = [0, 1, 2, 3, 4, 6]
 
 # Dismissal kinds that end an innings without crediting the bowler's
 # side of the matchup: the batter is not beaten by the delivery.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", app: str = "crease", shuffle_partitions: int = 8) -> SparkSession:
@@ -43,3 +43,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A fresh, never-used folder below the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/crease-{label}-{uuid.uuid4().hex[:12]}"
+
+
+def keep(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to a fresh folder below the checkpoint root and read back.
+
+    For results that several steps read.  Unlike a cached table it outlives lost
+    executors, and no later job can mistake it for newer data under the same path.
+    """
+    folder = scratch_folder(spark, label)
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)

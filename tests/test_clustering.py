@@ -100,3 +100,10 @@ def test_resume_from_saved_rounds(spark, small_tables, scratch):
         assert a == pytest.approx(b)
     saved = spark.read.parquet(state).select(F.max("round")).collect()[0][0]
     assert saved == full_rounds[("bowl",)]
+
+
+def test_state_of_other_points_is_refused(spark, small_tables, scratch):
+    points = G.points_of(spark, small_tables, ("bat",))
+    G.fit_segments(points, k=2, max_iter=2, state_dir=f"{scratch}/state")
+    with pytest.raises(ValueError):
+        G.fit_segments(points.limit(50), k=2, max_iter=2, state_dir=f"{scratch}/state")

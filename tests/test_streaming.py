@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+import pytest
 from pyspark.sql import functions as F
 
 from crease.operators import deliveries as D
 from crease.operators import probabilities as P
 from crease.operators import scorecards as S
+from crease.schemas import FEED_SCHEMA
 from crease.sources.tables import read_feed
 from crease.streaming import jobs as J
 from crease.streaming.store import DeliveryStore, pair_count_view, per_match
@@ -85,3 +89,47 @@ def test_daily_upserts_track_counts_so_far(spark, scratch):
     store.apply(spark.createDataFrame(second, FEED_SCHEMA))
     after2 = {r["outcome"]: r["balls"] for r in store.view(spark, "pair_counts").collect()}
     assert after2 == {"6": 1, "4": 1, "w": 1, "2": 1}
+
+
+def made_up_ball(line, runs, at, kind=None):
+    return (7, line, "ball", 1, "0.1", "T", "A", "B", "P", runs, 0, None, kind, None, None, None, at)
+
+
+def test_counts_after_every_day_and_a_day_applied_again(spark, scratch):
+    day = lambda n: dt.datetime(2024, 1, n, 12)
+    # Made-up arrivals: a re-send and a correction on day two, a correction to an unmodelled ball on day four.
+    rows = [made_up_ball(1, 1, day(1)), made_up_ball(2, 4, day(1)), made_up_ball(2, 4, day(2)), made_up_ball(1, 6, day(2)), made_up_ball(2, 5, day(4))]
+    feed = spark.createDataFrame(rows, FEED_SCHEMA)
+    out = f"{scratch}/changes"
+    J.write_count_changes(feed, out)
+    J.write_count_changes(feed, out, [dt.date(2024, 1, 2)])
+    for n in (1, 2, 3, 4):
+        so_far = P.outcome_counts(D.modelled_deliveries(D.deliveries(feed.filter(F.col("ingested_at") <= F.lit(day(n))))))
+        assert same_rows(J.pair_counts_after(spark, out, dt.date(2024, 1, n)), so_far)
+
+
+def test_feed_in_a_folder_of_parts(spark, small_tables, scratch):
+    feed = read_feed(spark, small_tables)
+    feed.repartition(3).write.parquet(f"{scratch}/ball_feed.parquet")
+    assert same_rows(J.streaming_innings_scoreboard(spark, scratch), S.innings_totals(D.deliveries(feed)))
+
+
+@pytest.mark.parametrize("step", ["views", "lines"])
+def test_stop_while_writing_then_replay(spark, small_tables, scratch, monkeypatch, step):
+    first, second = J.arrivals(read_feed(spark, small_tables), 2)
+    store = DeliveryStore(f"{scratch}/tables", views(), buckets=4)
+    store.apply(first, 0)
+    before = sorted(store.view(spark, "pair_counts").collect())
+    broken = DeliveryStore(store.root, dict(store.views), buckets=4)
+    if step == "views":
+        broken.views["pair_counts"] = per_match(lambda d: d.select(F.raise_error(F.lit("stopped")).alias("match_id")))
+    else:
+        monkeypatch.setattr(DeliveryStore, "store_path", property(lambda self: f"{self.root}/deliveries" if self is store else "nowhere://x"))
+    with pytest.raises(Exception):
+        broken.apply(second, 1)
+    monkeypatch.undo()
+    assert sorted(store.view(spark, "pair_counts").collect()) == before
+    store.apply(second, 1)
+    deliveries = D.deliveries(read_feed(spark, small_tables))
+    assert same_rows(store.view(spark, "scoreboard"), S.innings_totals(deliveries))
+    assert same_rows(store.view(spark, "pair_counts"), P.outcome_counts(D.modelled_deliveries(deliveries)))
