@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crease.session import scratch_folder
+from crease.session import keep
+
+__all__ = ["keep", "read_table", "shuffle_width"]
 
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -12,17 +14,6 @@ def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables.rstrip('/')}/{name}.parquet")
 
 
-def keep(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
-    """``df`` written once to the shared checkpoint folder and read back.
-
-    Later steps then start from files that outlive any executor, and rows
-    that depend on how the input was partitioned stay as first computed.
-    """
-    folder = scratch_folder(spark, label)
-    df.write.parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
-
-
 def shuffle_width(spark: SparkSession) -> int:
     """The session's number of shuffle partitions, which grows with the cluster's work."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
