@@ -33,7 +33,8 @@ ITEMS_PER_TASK = 200_000
 
 #: Texts tokenised at a time, and words remembered by a worker before it starts afresh.
 _TEXTS_AT_ONCE = 500
-_REMEMBERED_WORDS = 300_000
+_REMEMBERED_WORDS = 1_000_000
+_MARKS = ".,;:!?"
 
 
 class WordMemo:
@@ -62,7 +63,14 @@ class WordMemo:
         new = [w for w in set().union(*(p[1:] for p in parts)) if w not in known]
         plain = [w for w in new if w and not w[0].isspace()]
         known.update(dict.fromkeys(new))
-        known.update(zip(plain, self._ids([f" {w}" for w in plain])))
+        # Marks after a letter or digit are a token group of their own, so the bare word serves for all of them.
+        bare = {w: w.rstrip(_MARKS) for w in plain}
+        bare = {w: b if b and b[-1].isalnum() else w for w, b in bare.items()}
+        unseen = [b for b in set(bare.values()) if known.get(b) is None]
+        known.update(zip(unseen, self._ids([f" {b}" for b in unseen])))
+        tails = list({w[len(b) :] for w, b in bare.items()})
+        marks = dict(zip(tails, self._ids(tails)))
+        known.update((w, known[b] + marks[w[len(b) :]]) for w, b in bare.items() if w != b)
         out = []
         for text, head, words in zip(texts, heads, parts):
             ids = [known[w] for w in words[1:]]
