@@ -28,6 +28,9 @@ MOST_CHARS = 20_000
 N_GRAMS = (3, 4, 5, 6)
 BUCKET_BITS = 18
 DIMENSIONS = 8
+#: Texts in a step of training, and texts that an n-gram must occur in to be learned.
+BATCH = 128
+SEEN_IN = 5
 
 _TEXTS_AT_ONCE = 200
 
@@ -75,8 +78,27 @@ class SubwordModel:
         return np.concatenate(out) if out else np.zeros(0)
 
 
-def train(texts: list[str], labels: np.ndarray, steps: int = 1000, rate: float = 0.05, decay: float = 0.003, seed: int = 3) -> SubwordModel:
-    """Fit vectors and softmax by Adam on batches of whole documents.
+def _subword_shares(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, bucket and share of the text's n-grams for each distinct pair, in the order of the texts."""
+    rows, buckets, shares = [], [], []
+    for at in range(0, len(texts), _TEXTS_AT_ONCE):
+        some = texts[at : at + _TEXTS_AT_ONCE]
+        found, owner = subwords(some)
+        pairs, counts = np.unique((owner.astype(np.int64) << BUCKET_BITS) + found, return_counts=True)
+        row = pairs >> BUCKET_BITS
+        rows.append(row + at)
+        buckets.append(pairs & ((1 << BUCKET_BITS) - 1))
+        shares.append(counts / np.bincount(owner, minlength=len(some))[row])
+    return np.concatenate(rows), np.concatenate(buckets), np.concatenate(shares)
+
+
+def train(texts: list[str], labels: np.ndarray, steps: int = 600, rate: float = 16.0, shrink: float = 0.1, seed: int = 3) -> SubwordModel:
+    """Fit vectors and softmax together by gradient descent on batches with as many texts of each class.
+
+    Buckets are scaled to equal mean squares, so that the rare n-grams of telling
+    words count beside those of common ones.  After each step all vectors get shorter by the
+    same amount: those that only some texts explain go back to zero, which
+    lets a few dozen texts of a class suffice.
 
     Without documents of both classes the model gives every text the share of
     class 1 among them, or 0 without any.
@@ -84,46 +106,39 @@ def train(texts: list[str], labels: np.ndarray, steps: int = 1000, rate: float =
     size = 1 << BUCKET_BITS
     if len(set(labels.tolist())) < 2:
         return SubwordModel(np.zeros(size), 30.0 if len(labels) and labels[0] else -30.0)
-    docs = []
-    for at in range(0, len(texts), _TEXTS_AT_ONCE):
-        some = texts[at : at + _TEXTS_AT_ONCE]
-        buckets, owner = subwords(some)
-        pairs, counts = np.unique(owner.astype(np.int64) * size + buckets, return_counts=True)
-        ends = np.searchsorted(pairs, np.arange(len(some) + 1) * size)
-        docs += [((pairs[a:b] % size).astype(np.int32), counts[a:b] / max(1, counts[a:b].sum())) for a, b in zip(ends, ends[1:])]
-    seen_in = np.bincount(np.concatenate([d[0] for d in docs]), minlength=size)
-    vocabulary = np.flatnonzero(seen_in >= 3)
-    column = np.full(size, -1, dtype=np.int32)
-    column[vocabulary] = np.arange(len(vocabulary))
+    rows, buckets, shares = _subword_shares(texts)
+    seen_in = np.bincount(buckets, minlength=size)
+    often = seen_in[buckets] >= min(SEEN_IN, seen_in.max(initial=0))
+    rows, shares = rows[often], shares[often]
+    vocabulary, columns = np.unique(buckets[often], return_inverse=True)
+    scale = 1 / np.sqrt(np.bincount(columns, shares**2) / len(texts))
+    shares = shares * scale[columns]
+    ends = np.searchsorted(rows, np.arange(len(texts) + 1))
+    rate /= max(1.0, float(np.median(np.bincount(rows, shares**2, len(texts)))))
 
     random = np.random.default_rng(seed)
-    vectors = random.normal(0, 0.1, (len(vocabulary), DIMENSIONS)).astype(np.float32)
-    softmax = random.normal(0, 1, (DIMENSIONS, 2)).astype(np.float32)
-    bias = np.zeros(2, dtype=np.float32)
-    values = [vectors, softmax, bias]
-    moments = [(np.zeros_like(v), np.zeros_like(v)) for v in values]
-    step = 0
-    while step < steps:
-        for chosen in np.array_split(random.permutation(len(docs)), -(-len(docs) // 64)):
-            share = np.zeros((len(chosen), len(vocabulary)), dtype=np.float32)
-            for row, d in enumerate(chosen):
-                at = column[docs[d][0]]
-                share[row, at[at >= 0]] = docs[d][1][at >= 0]
-            mean = share @ vectors
-            logits = mean @ softmax + bias
-            odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-            error = odds / odds.sum(axis=1, keepdims=True)
-            error[np.arange(len(chosen)), labels[chosen]] -= 1
-            error /= len(chosen)
-            slopes = [share.T @ (error @ softmax.T), mean.T @ error, error.sum(axis=0)]
-            vectors *= 1 - decay
-            step += 1
-            for value, slope, (first, second) in zip(values, slopes, moments):
-                first += 0.1 * (slope - first)
-                second += 0.01 * (slope * slope - second)
-                value -= rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
+    vectors = np.zeros((len(vocabulary), DIMENSIONS), dtype=np.float32)
+    softmax = random.normal(0, 0.5, (DIMENSIONS, 2)).astype(np.float32)
+    bias = np.zeros(2)
+    classes = [np.flatnonzero(labels == c) for c in (0, 1)]
+    for _ in range(steps):
+        chosen = np.concatenate([random.choice(c, BATCH // 2) for c in classes])
+        sizes = ends[chosen + 1] - ends[chosen]
+        owner = np.repeat(np.arange(BATCH), sizes)
+        at = np.arange(len(owner)) + np.repeat(ends[chosen] - np.cumsum(sizes) + sizes, sizes)
+        # Of two classes, only the difference of their logits matters.
+        apart = softmax[:, 1] - softmax[:, 0]
+        logit = np.bincount(owner, shares[at] * (vectors @ apart)[columns[at]], BATCH) + bias[1] - bias[0]
+        error = (1 / (1 + np.exp(-np.clip(logit, -30, 30))) - labels[chosen]) / BATCH
+        slope = np.bincount(columns[at], shares[at] * error[owner], len(vocabulary)).astype(np.float32)
+        softmax_slope = slope @ vectors
+        vectors -= rate * np.outer(slope, apart)
+        lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
+        vectors *= np.maximum(0, 1 - rate * shrink / np.maximum(lengths, 1e-12))
+        softmax += 0.01 * np.outer(softmax_slope, [1, -1])
+        bias += 0.1 * error.sum() * np.array([1, -1])
     weights = np.zeros(size)
-    weights[vocabulary] = vectors @ (softmax[:, 1] - softmax[:, 0])
+    weights[vocabulary] = (vectors @ (softmax[:, 1] - softmax[:, 0])) * scale
     return SubwordModel(weights, float(bias[1] - bias[0]))
 
 
