@@ -77,6 +77,26 @@ def pair_shares(modelled: DataFrame, min_balls: int = MIN_BALLS) -> DataFrame:
     )
 
 
+def pair_confidence(modelled: DataFrame, min_balls: int = MIN_BALLS, z: float = 1.96) -> DataFrame:
+    """Every outcome's share of a supported pair's balls, between the bounds of its Wilson interval.
+
+    Seven rows per pair, outcomes never seen included.  ``low`` is exactly 0 at a
+    share of 0, and ``high`` exactly 1 at a share of 1.
+    """
+    wide = pair_counts_wide(modelled, min_balls)
+    each = F.explode(F.array(*[F.struct(F.lit(o).alias("outcome"), F.col(f"n_{o}").alias("seen")) for o in OUTCOMES]))
+    share, n = F.col("share"), F.col("balls")
+    middle = share + z * z / (2 * n)
+    half = z * F.sqrt(share * (1 - share) / n + z * z / (4 * n * n))
+    scale = 1 + z * z / n
+    return (
+        wide.select(*PAIR, "balls", each.alias("_o"))
+        .select(*PAIR, "_o.outcome", "balls", (F.col("_o.seen") / n).alias("share"))
+        .withColumn("low", F.when(share == 0, 0.0).otherwise((middle - half) / scale))
+        .withColumn("high", F.when(share == 1, 1.0).otherwise((middle + half) / scale))
+    )
+
+
 def supported_pairs(modelled: DataFrame, min_balls: int = MIN_BALLS) -> DataFrame:
     """Pairs with more than ``min_balls`` modelled deliveries: balls, wickets, matches."""
     agg = modelled.groupBy(*PAIR).agg(

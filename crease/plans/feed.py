@@ -72,6 +72,11 @@ def pair_outcome_shares(spark: SparkSession, tables: str) -> DataFrame:
     return P.pair_shares(modelled_of(spark, tables))
 
 
+def pair_probability_confidence(spark: SparkSession, tables: str) -> DataFrame:
+    """Outcome probabilities of supported pairs with 95 % confidence intervals, to flag pairs with few balls."""
+    return P.pair_confidence(modelled_of(spark, tables))
+
+
 def supported_pairs(spark: SparkSession, tables: str) -> DataFrame:
     """Supported pairs with their ball, wicket and match counts."""
     return P.supported_pairs(modelled_of(spark, tables))
@@ -198,6 +203,17 @@ SELECT c.batter, c.bowler, c.outcome, c.balls, c.balls / t.total AS share
 FROM counts c JOIN totals t USING (batter, bowler)
 """
 
+PAIR_PROBABILITY_CONFIDENCE_SQL = f"""
+WITH {DELIVERIES_CTES}, {PAIR_COUNTS_CTE},
+long AS (SELECT batter, bowler, balls, unnest(['0', '1', '2', '3', '4', '6', 'w']) AS outcome,
+                unnest([p0, p1, p2, p3, p4, p6, pw]) AS p FROM pair_probs),
+bounds AS (SELECT *, 1.96 * sqrt(p * (1 - p) / balls + 3.8416 / (4 * balls * balls)) AS half FROM long)
+SELECT batter, bowler, outcome, balls, p AS share,
+       CASE WHEN p = 0 THEN 0 ELSE (p + 1.9208 / balls - half) / (1 + 3.8416 / balls) END AS low,
+       CASE WHEN p = 1 THEN 1 ELSE (p + 1.9208 / balls + half) / (1 + 3.8416 / balls) END AS high
+FROM bounds
+"""
+
 SUPPORTED_PAIRS_SQL = f"""
 WITH {DELIVERIES_CTES}
 SELECT batter, bowler, count(*) AS balls, count(*) FILTER (WHERE outcome = 'w') AS wickets,
