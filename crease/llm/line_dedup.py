@@ -2,11 +2,13 @@
 
 Every suffix of a document's line sequence gets a name for its first line, then for
 its first 2, 4, 8, ... lines, each from two names of half the length, so that equal
-names mean equal beginnings.  From the names follows the key of the shortest
-beginning that holds at least ``RUN_WORDS`` words.  Suffixes with one key form an
-interval of the suffix array that share so long a common prefix; the first
-occurrence stays, and the lines of the others are deleted.  Overlapping beginnings
-add up to the maximal repeated run.
+names mean equal beginnings.  From the names follow the keys of two runs per line:
+the shortest that starts there and the shortest that ends there with at least
+``RUN_WORDS`` words.  Suffixes with one key form an interval of the suffix array that
+share so long a common prefix; the first occurrence stays, and the lines of the others
+are deleted.  A maximal repeated run is the sum of such runs: those that start in it
+reach from its first line to where too few words are left, and the one that ends at
+its last line covers the rest.
 
 Names are hashes, not ranks: what is deleted depends on which prefixes are equal,
 not on how unequal ones are ordered, and no round needs a sort of all suffixes.
@@ -24,16 +26,20 @@ from crease.llm.tables import keep, read_table
 RUN_WORDS = 50
 
 
-def _extended_by(level: int):
-    """Lengthen a run by ``2 ** level`` lines where it then still has too few words."""
+def _extended_by(level: int, backwards: bool = False):
+    """Lengthen a run by ``2 ** level`` lines where it then still has too few words.
+
+    ``at`` is the line after the run, or ``backwards`` the one before it.
+    """
 
     def extend(run: Column) -> Column:
-        words = run["words"] + F.get(F.col(f"words_{level}"), run["at"])
+        start = run["at"] - ((1 << level) - 1) if backwards else run["at"]
+        words = run["words"] + F.get(F.col(f"words_{level}"), start)
         longer = F.struct(
             run["from"].alias("from"),
-            (run["at"] + (1 << level)).alias("at"),
+            (run["at"] + (-(1 << level) if backwards else 1 << level)).alias("at"),
             words.alias("words"),
-            F.xxhash64(run["key"], F.get(F.col(f"name_{level}"), run["at"])).alias("key"),
+            F.xxhash64(run["key"], F.get(F.col(f"name_{level}"), start)).alias("key"),
         )
         return F.when(words < RUN_WORDS, longer).otherwise(run)
 
@@ -41,7 +47,7 @@ def _extended_by(level: int):
 
 
 def _suffix_keys(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``line``, ``last_line`` and ``key`` of each line's shortest long enough run."""
+    """``doc_id``, ``line``, ``last_line`` and ``key`` of the shortest long enough runs from and up to each line."""
     line = F.transform(
         F.split("text", "\n", -1),
         lambda t, i: F.struct(i.alias("line"), F.xxhash64(F.trim(t)).alias("name"), word_count(t).alias("words")),
@@ -65,17 +71,25 @@ def _suffix_keys(docs: DataFrame) -> DataFrame:
             }
         )
     start = lambda x, i: F.struct(i.alias("from"), i.alias("at"), F.lit(0).cast("bigint").alias("words"), F.lit(0).cast("bigint").alias("key"))
-    df = df.withColumn("runs", F.transform("lines", start))
+    df = df.withColumns({"runs": F.transform("lines", start), "back": F.transform("lines", start)})
     for level in reversed(range(levels)):
-        df = df.withColumn("runs", F.transform("runs", _extended_by(level)))
-    # The outer form: with explode, Spark infers a filter on ``runs`` and copies all steps above into it.
-    run = df.select("doc_id", "lines", "name_0", F.explode_outer("runs").alias("run")).where(F.col("run.at") < F.size("lines"))
-    return run.select(
-        "doc_id",
-        F.get("lines", F.col("run.from"))["line"].alias("line"),
-        F.get("lines", F.col("run.at"))["line"].alias("last_line"),
-        F.xxhash64("run.key", F.get("name_0", F.col("run.at"))).alias("key"),
-    )
+        df = df.withColumns(
+            {"runs": F.transform("runs", _extended_by(level)), "back": F.transform("back", _extended_by(level, backwards=True))}
+        )
+    # A run that is the shortest from both ends needs one key only.
+    back = F.filter("back", lambda run: (run["at"] >= 0) & (F.get("runs", run["at"])["at"] != run["from"]))
+    df = df.withColumns({"runs": F.filter("runs", lambda run: run["at"] < F.size("lines")), "back": back})
+
+    def keyed(first: str, last: str):
+        return lambda run: F.struct(
+            F.get("lines", run[first])["line"].alias("line"),
+            F.get("lines", run[last])["line"].alias("last_line"),
+            F.xxhash64(run["key"], F.get("name_0", run["at"]), F.lit(first)).alias("key"),
+        )
+
+    both = F.concat(F.transform("runs", keyed("from", "at")), F.transform("back", keyed("at", "from")))
+    # The outer form: with explode, Spark infers a filter on the runs and copies all steps above into it.
+    return df.select("doc_id", F.explode_outer(both).alias("run")).where("run is not null").select("doc_id", "run.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:

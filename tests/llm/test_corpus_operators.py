@@ -110,6 +110,16 @@ def test_repeated_passage_is_removed_once(spark, docs, empty):
     assert line_dedup.drop_repeated_lines(spark, empty).count() == 0
 
 
+def test_repeated_run_is_removed_to_its_last_line(spark):
+    # Made-up lines; fewer than 50 words are left from the second shared line on.
+    lines = [" ".join(words(20 + i, n)) for i, n in enumerate([60, 45, 3, 1])]
+    steps = [" ".join(words(30 + i, 9)) for i in range(14)]
+    texts = ["\n".join([f"head {i}", *lines, f"middle {i}", *steps, f"tail {i}"]) for i in range(3)]
+    found = by_id(line_dedup.drop_repeated_lines(spark, spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")))
+    assert found[0]["text"] == texts[0]
+    assert [found[i]["text"] for i in (1, 2)] == [f"head {i}\nmiddle {i}\ntail {i}" for i in (1, 2)]
+
+
 def test_fingerprints(spark, docs, empty):
     found = by_id(fingerprints.fingerprints(spark, docs))
     assert found[4]["fingerprint"] == found[5]["fingerprint"] == "" and found[0]["near_next"] > 0.8
