@@ -1,6 +1,8 @@
 """Secrets in text, with a random forest that removes false positives.
 
-Any long word, or shorter one with a digit, is a candidate.  A forest trained on
+Words end at white space and at the marks that separate values in code, links and
+tables.  Any long word, or shorter one with a digit or behind a word like "password",
+is a candidate.  A forest trained on
 labelled findings decides by the candidate's length, how often it changes between
 kinds of characters, how much of it the corpus's common words cover, whether it is
 part of a path or address, and by the words next to it.
@@ -13,7 +15,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.pipeline import Pipeline
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.llm.tables import keep
@@ -22,9 +24,21 @@ THRESHOLD = 0.5
 #: Common words of the corpus that candidates are held against.
 DICTIONARY_WORDS = 500
 
-#: Up to two words before a candidate, and the candidate with what is stuck to it.
-_CANDIDATE = r"(?<!\S)(?:\S++\s++){0,2}?(?:\S{16,}|(?=\S*[0-9])\S{8,})"
 _CUE = r"(?i)passw|secret|token|key|credential|bearer|auth|pwd"
+# Below, a look at the mark itself comes before any look behind it, which would else be taken at every character.
+#: Behind an assignment to a name with a cue.
+_NAMED = rf"(?:{_CUE})[\w.-]{{0,20}}[\"'`]?\s{{0,3}}[=:]"
+#: A quoted value of such a name, which may hold any mark, unless it is a list of long values or assignments.
+_WHOLE = rf"(?=[\"'`])(?<={_NAMED}\s{{0,3}})([\"'`])(?![^\s\"'`]*[,;&|](?:[^\s\"'`,;&|]{{16}}|[\w.-]+[=:]))[^\s\"'`]{{8,}}\1"
+#: Where a word ends without white space: at a separator, a quote between two words, and an assignment.
+#: ``=`` at the end of a value is padding, and one within the value of a name with a cue belongs to it.
+_END = (
+    r"[,;&{}()<>|\[\]]|[\"'`](?<=\w.)(?=\w)"
+    rf"|(?=[=:])(?<!{_NAMED}[^\s\"'`,;&{{}}()<>|\[\]]{{1,40}})(?:=(?=[\"'`]?[^\s\"'`=,;&{{}}()<>|\[\]])"
+    r"|(?=:)(?<=[\"'`]|(?<![\w.-])[A-Za-z_][\w.-]{0,40}):(?!//))"
+)
+#: A name that something is assigned to.
+_NAME = r"^[\"'`]?[A-Za-z_.-]+[\"'`]?[=:]$"
 _PATH = r"://|^[~.]{0,2}/|/\w+/|@|\.[a-z]{2,4}$"
 
 FEATURES = ("length", "changes", "variety", "digits", "covered", "path", "cue", "assigned", "quoted")
@@ -37,18 +51,39 @@ def common_words(docs: DataFrame) -> list[str]:
     return [r["word"] for r in counts.orderBy(F.desc("count"), "word").limit(DICTIONARY_WORDS).collect()]
 
 
+def in_words(text: str) -> Column:
+    """The words of ``text``."""
+    return F.split(F.trim(F.regexp_replace(text, f"{_WHOLE}|{_END}", "$0 ")), r"\s+")
+
+
+def _finding(words: str, at: Column) -> Column:
+    """The word at place ``at`` and up to two words before it."""
+    before = F.concat_ws(" ", F.get(words, at - 2), F.get(words, at - 1))
+    return F.struct(before.alias("before"), F.get(words, at).alias("word"))
+
+
+def candidates(df: DataFrame) -> DataFrame:
+    """``doc_id``, ``finding_no``, ``before`` and ``word`` of every candidate in ``text``."""
+
+    def is_candidate(word: Column, at: Column) -> Column:
+        long = (F.length(word) >= 16) | word.rlike("[0-9]")
+        return (F.length(word) >= 8) & (long | _finding("words", at)["before"].rlike(_CUE)) & ~word.rlike(_NAME)
+
+    df = df.select("doc_id", in_words("text").alias("words"))
+    places = F.filter(F.transform("words", lambda word, at: F.when(is_candidate(word, at), at)), lambda at: at.isNotNull())
+    df = df.select("doc_id", "words", F.posexplode(places).alias("finding_no", "at"))
+    return df.select("doc_id", "finding_no", _finding("words", F.col("at")).alias("finding")).select("doc_id", "finding_no", "finding.*")
+
+
 def with_features(findings: DataFrame, dictionary: list[str]) -> DataFrame:
-    """``findings`` with the ``value`` of each ``finding`` and the features of the forest.
+    """``findings`` with the ``value`` of each ``word`` and the features of the forest.
 
-    A finding is a candidate with up to two words before it.  A name stuck to the
-    candidate, as in ``name=value``, counts as a word before it.
+    The value is what stands in quotes, or else the word without marks around it.
     """
-    word = F.element_at(F.split("finding", r"\s+"), -1)
-    findings = findings.withColumn("word", word).withColumn("name", F.regexp_extract("word", r"^[\"']?([A-Za-z_]+)[\"']?[=:]", 1))
-    rest = F.regexp_replace("word", r"^[\"']?[A-Za-z_]+[\"']?[=:]", "")
-    findings = findings.withColumn("value", F.regexp_replace(rest, r"^[^A-Za-z0-9/~]+|[^A-Za-z0-9/=]+$", ""))
+    bare = F.regexp_replace("word", r"^[^A-Za-z0-9/~]+|[^A-Za-z0-9/=]+$", "")
+    quoted = F.regexp_extract("word", r"^([\"'`])([^\"'`]+)\1", 2)
+    findings = findings.withColumn("value", F.when(quoted != "", quoted).otherwise(bare))
     length = F.greatest(F.length("value"), F.lit(1))
-    before = F.concat_ws(" ", F.expr("left(finding, length(finding) - length(word))"), "name")
     # Longer words first, so that a short word inside a long one does not hide it.
     words = "|".join(sorted(dictionary, key=lambda w: (-len(w), w))) or r"(?!)"
     kinds = F.regexp_extract_all("value", F.lit(r"\p{Ll}+|\p{Lu}+|[0-9]+|[^\p{L}0-9]+"), F.lit(0))
@@ -60,9 +95,9 @@ def with_features(findings: DataFrame, dictionary: list[str]) -> DataFrame:
             "digits": F.length(F.regexp_replace("value", "[^0-9]", "")) / length,
             "covered": 1 - F.length(F.regexp_replace(F.lower("value"), words, "")) / length,
             "path": F.col("word").rlike(_PATH).cast("double"),
-            "cue": before.rlike(_CUE).cast("double"),
-            "assigned": F.col("finding").rlike(r"[=:]\s*\S+$").cast("double"),
-            "quoted": F.col("word").rlike(r"[\"']").cast("double"),
+            "cue": F.col("before").rlike(_CUE).cast("double"),
+            "assigned": F.col("before").rlike("[=:]$").cast("double"),
+            "quoted": F.col("word").rlike(r"[\"'`]").cast("double"),
         }
     )
 
@@ -71,7 +106,9 @@ def train(labelled: DataFrame, dictionary: list[str]) -> PipelineModel:
     """A forest from ``finding`` and ``label`` (1 for a secret)."""
     forest = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=30, maxDepth=7, seed=11)
     stages = [VectorAssembler(inputCols=list(FEATURES), outputCol="features"), forest]
-    return Pipeline(stages=stages).fit(with_features(labelled.select("finding", F.col("label").cast("double")), dictionary))
+    words = labelled.select(in_words("finding").alias("words"), F.col("label").cast("double"))
+    findings = words.select(_finding("words", F.size("words") - 1).alias("finding"), "label").select("finding.*", "label")
+    return Pipeline(stages=stages).fit(with_features(findings, dictionary))
 
 
 def scan_secrets(spark: SparkSession, docs: DataFrame, labelled: DataFrame) -> DataFrame:
@@ -86,8 +123,7 @@ def scan_secrets(spark: SparkSession, docs: DataFrame, labelled: DataFrame) -> D
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     dictionary = common_words(docs)
     model = train(labelled, dictionary)
-    found = F.posexplode(F.regexp_extract_all("text", F.lit(_CANDIDATE), F.lit(0))).alias("finding_no", "finding")
-    findings = keep(spark, docs.select("doc_id", found), "findings")
+    findings = keep(spark, candidates(docs), "findings")
     scored = model.transform(with_features(findings, dictionary)).withColumn("score", vector_to_array("probability")[1])
     return scored.select(
         "doc_id",

@@ -154,3 +154,24 @@ def test_secrets_are_told_from_long_words(spark, docs):
     texts = [(1, 'the token = "9f8e7d6c5b4a39281706f5e4d3c2b1a098765432" ends', None, None, 0, None, None), (2, "abcdeabcdefghabcde word", None, None, 0, None, None), (3, None, None, None, 0, None, None)]
     found = secrets.scan_secrets(spark, spark.createDataFrame(texts, SCHEMA), spark.createDataFrame(labelled, "finding string, label int"))
     assert {(r["doc_id"], r["is_secret"]) for r in found.collect()} == {(1, True), (2, False)}
+
+
+def test_every_value_of_a_stretch_is_a_candidate(spark):
+    # Made-up credentials.
+    a, b, c = "9f8e7d6c5b4a3928", "Zm9vYmFyYmF6cXV4MQ==", "AKIAQQQQWWWWEEEE"
+    texts = {
+        'set password: "hunterTwo!" now': ["hunterTwo!"],
+        "the password is hunterTwo": ["hunterTwo"],
+        f'{{"api_key":"{a}","deep":{{"token":"{b}"}},"n":[1,2]}}': [a, b],
+        f"https://host.example/p?api_key={a}&token={b}&x=1": ["https://host.example/p?api_key=", a, b],
+        f"7,bob,{a},{c};{b}": [a, c, b],
+        f'API_KEYS="{a},{c}"': [a, c],
+        'secret="a1;b,c{d=&f"': ["a1;b,c{d=&f"],
+        "password=ab=cd1234&user=bob": ["ab=cd1234"],
+        f"aws_secret_access_key={a}": [a],
+        "plain words without anything noteworthy": [],
+    }
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = secrets.with_features(secrets.candidates(rows), ["plain"]).orderBy("doc_id", "finding_no").collect()
+    assert [[r["value"] for r in found if r["doc_id"] == i] for i in range(len(texts))] == list(texts.values())
+    assert all(r["cue"] for r in found if r["doc_id"] in (0, 1, 2, 6, 7, 8))
