@@ -1,11 +1,11 @@
 """Document fingerprints by winnowing, in Spark expressions alone.
 
-A text is read as units of up to four characters that start afresh at every word,
-so white space and the length of a word's tail don't shift what follows.  Each run
-of four units is hashed; from every eight hashes in a row the smallest is selected,
-the rightmost one of equals.  Any passage of eleven units that two texts share
-therefore leaves at least one selected hash in both.  A fingerprint lists the
-selected hashes with their places.
+White space is left out, and every run of 16 characters that remains is hashed, from
+each character on, so that what is put in front doesn't change the hashes behind it in
+any script.  From every 32 hashes in a row the smallest is selected, the rightmost one
+of equals.  Any passage of 47 characters that two texts share therefore leaves at
+least one selected hash in both.  A fingerprint lists the selected hashes with their
+places.
 """
 
 from __future__ import annotations
@@ -15,53 +15,41 @@ from pyspark.sql import functions as F
 
 from crease.llm.tables import keep, read_table
 
-UNIT = r"[^\x20\x09-\x0D]{1,4}"
-#: Units hashed together and hashes per window, both powers of two.
-GRAM = 4
-WINDOW = 8
+SPACE = r"[\x20\x09-\x0D]+"
+#: Characters hashed together and hashes per window.
+GRAM = 16
+WINDOW = 32
 
 #: Selected values hold a 32-bit hash above so many bits for the place, counted backwards.
 _PLACE_BITS = 26
 _LAST_PLACE = (1 << _PLACE_BITS) - 1
 
 
-def _with_next(values: str, distance: int, combine) -> Column:
-    """``combine`` of every element with the one ``distance`` further on."""
-    n = F.size(values)
-    return F.zip_with(F.slice(values, F.lit(1), n - distance), F.slice(values, F.lit(distance + 1), n), combine)
+def _least(values: str, count: int, distance: int) -> Column:
+    """The least of every element and the next ``count - 1`` that stand ``distance`` apart, as far as there are any."""
+    return F.transform(values, lambda v, i: F.least(v, *[F.get(values, i + k * distance) for k in range(1, count)]))
 
 
 def winnow(df: DataFrame, text: str, into: str) -> DataFrame:
     """``df`` with the selected values of column ``text`` as the array ``into``.
 
-    Runs and windows double in length from step to step.  A text of fewer units
-    than a run is filled up, one of fewer hashes than a window is one window, and
-    one without units selects nothing.
+    A text of fewer characters than a run is one run, one of fewer hashes than a
+    window is one window, and one of white space alone selects nothing.
     """
-    units = F.transform(F.regexp_extract_all(F.col(text), F.lit(UNIT), F.lit(0)), lambda u: F.xxhash64(u))
-    df = df.withColumn("_units", units)
-    missing = F.greatest(F.lit(0), GRAM - F.size("_units"))
-    df = df.withColumn("_empty", F.size("_units") <= 0).withColumn(
-        "_units", F.concat("_units", F.array_repeat(F.lit(0).cast("bigint"), missing.cast("int")))
-    )
-    distance = 1
-    while distance < GRAM:
-        df = df.withColumn("_units", _with_next("_units", distance, lambda a, b: F.xxhash64(a, b)))
-        distance *= 2
 
     def value(gram: Column, place: Column) -> Column:
-        low = F.shiftleft(gram.bitwiseAND(F.lit(0xFFFFFFFF)), _PLACE_BITS)
+        low = F.shiftleft(F.xxhash64(gram).bitwiseAND(F.lit(0xFFFFFFFF)), _PLACE_BITS)
         return low.bitwiseOR((_LAST_PLACE - place.bitwiseAND(F.lit(_LAST_PLACE))).cast("bigint"))
 
-    df = df.withColumn("_values", F.transform("_units", value))
-    df = df.withColumn("_least", F.array(F.array_min("_values"))).withColumn("_short", F.size("_values") < WINDOW)
-    df = df.withColumn("_values", F.when(~F.col("_short"), F.col("_values")))
-    distance = 1
-    while distance < WINDOW:
-        df = df.withColumn("_values", _with_next("_values", distance, lambda a, b: F.least(a, b)))
-        distance *= 2
-    selected = F.when(F.col("_empty"), F.array().cast("array<bigint>")).when(F.col("_short"), F.col("_least"))
-    return df.withColumn(into, selected.otherwise(F.array_distinct("_values"))).drop("_units", "_values", "_least", "_short", "_empty")
+    df = df.withColumn("_dense", F.regexp_replace(text, SPACE, ""))
+    # The look ahead takes a run, and the match itself one character.
+    runs = F.regexp_extract_all("_dense", F.lit(rf"(?s)(?=(.{{{GRAM}}}))."), F.lit(1))
+    short = F.length("_dense").between(1, GRAM - 1)
+    df = df.withColumn("_values", F.transform(F.when(short, F.array("_dense")).otherwise(runs), value))
+    df = df.withColumn("_few", _least("_values", 4, 1))
+    df = df.withColumn("_all", _least("_few", WINDOW // 4, 4))
+    windows = F.slice("_all", F.lit(1), F.greatest(F.lit(1), F.size("_all") - (WINDOW - 1)))
+    return df.withColumn(into, F.array_distinct(windows)).drop("_dense", "_values", "_few", "_all")
 
 
 def printed(selected: str) -> Column:

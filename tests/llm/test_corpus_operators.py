@@ -127,6 +127,13 @@ def test_fingerprints(spark, docs, empty):
     assert fingerprints.fingerprints(spark, empty).count() == 0
 
 
+def test_fingerprints_survive_a_shift_without_spaces(spark):
+    # Made-up text of random Chinese characters.
+    text = "".join(map(chr, np.random.default_rng(6).integers(0x4E00, 0x9FA5, 4000)))
+    found = by_id(fingerprints.fingerprints(spark, spark.createDataFrame([(1, text), (2, "\u4e00" + text)], "doc_id bigint, text string")))
+    assert found[1]["near_next"] > 0.98
+
+
 def test_personal_data_spans(docs):
     found = by_id(personal_data.personal_data(docs))
     assert found[14]["spans"] == "email:0:6,phone:7:24" and found[4]["spans"] == ""
