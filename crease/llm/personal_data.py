@@ -75,7 +75,7 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
         if anchor == "digit":
             if last >= after["ip"]:
                 if m := _IP.match(text, last):
-                    if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+                    if all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or 0) <= 255 for p in m[0].split(".")):
                         found["ip"].append(m.span())
                     after["ip"] = m.end()
                 else:

@@ -142,6 +142,11 @@ def test_personal_data_spans(docs):
     assert [k for k, *_ in personal_data.find_spans(text) if k in ("account", "login")] == ["login", "account"]
 
 
+def test_address_with_thousands_of_zeros():
+    # Made-up text; Python refuses to read numbers of more than 4,300 digits.
+    assert ("ip", 0, 5006) in [tuple(span[:3]) for span in personal_data.find_spans("0" * 5000 + ".1.2.3")]
+
+
 def test_classifiers_generalise():
     # Made-up labels: texts with words of one stem are toxic; shouted texts are of low quality.
     plain = [" ".join(words(i, 80)) for i in range(300)]
