@@ -33,6 +33,7 @@ BATCH = 128
 SEEN_IN = 5
 
 _TEXTS_AT_ONCE = 200
+_TRAINED_AT_ONCE = 20
 
 # Letters keep their byte, capitals as small letters; other ASCII characters part words.
 _LETTER = np.zeros(256, dtype=np.uint8)
@@ -78,18 +79,34 @@ class SubwordModel:
         return np.concatenate(out) if out else np.zeros(0)
 
 
-def _subword_shares(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, bucket and share of the text's n-grams for each distinct pair, in the order of the texts."""
-    rows, buckets, shares = [], [], []
-    for at in range(0, len(texts), _TEXTS_AT_ONCE):
-        some = texts[at : at + _TEXTS_AT_ONCE]
+def _subword_counts(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For a few texts at a time: text, bucket and share of the text's n-grams for each distinct pair, in the order of the texts."""
+    for at in range(0, len(texts), _TRAINED_AT_ONCE):
+        some = texts[at : at + _TRAINED_AT_ONCE]
         found, owner = subwords(some)
-        pairs, counts = np.unique((owner.astype(np.int64) << BUCKET_BITS) + found, return_counts=True)
+        pairs, counts = np.unique((owner << BUCKET_BITS) + found, return_counts=True)
         row = pairs >> BUCKET_BITS
-        rows.append(row + at)
-        buckets.append(pairs & ((1 << BUCKET_BITS) - 1))
-        shares.append(counts / np.bincount(owner, minlength=len(some))[row])
-    return np.concatenate(rows), np.concatenate(buckets), np.concatenate(shares)
+        yield row, pairs & ((1 << BUCKET_BITS) - 1), counts / np.bincount(owner, minlength=len(some))[row]
+
+
+def _shares_of_frequent(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The buckets that enough texts have, and of each text in turn: where its pairs end, their buckets and shares.
+
+    Buckets are counted first, so that only pairs that are learned from are ever held, eight bytes each.
+    """
+    seen_in = np.zeros(1 << BUCKET_BITS, dtype=np.int64)
+    for _, bucket, _ in _subword_counts(texts):
+        seen_in += np.bincount(bucket, minlength=len(seen_in))
+    often = (seen_in >= min(SEEN_IN, seen_in.max())) & (seen_in > 0)
+    number = (np.cumsum(often) - 1).astype(np.int32)
+    sizes, columns, shares = [], [], []
+    for row, bucket, share in _subword_counts(texts):
+        learned = often[bucket]
+        sizes.append(np.bincount(row[learned], minlength=_TRAINED_AT_ONCE))
+        columns.append(number[bucket[learned]])
+        shares.append(share[learned].astype(np.float32))
+    ends = np.concatenate([[0], np.cumsum(np.concatenate(sizes)[: len(texts)])])
+    return np.flatnonzero(often), ends, np.concatenate(columns), np.concatenate(shares)
 
 
 def train(texts: list[str], labels: np.ndarray, steps: int = 600, rate: float = 16.0, shrink: float = 0.1, seed: int = 3) -> SubwordModel:
@@ -106,15 +123,15 @@ def train(texts: list[str], labels: np.ndarray, steps: int = 600, rate: float =
     size = 1 << BUCKET_BITS
     if len(set(labels.tolist())) < 2:
         return SubwordModel(np.zeros(size), 30.0 if len(labels) and labels[0] else -30.0)
-    rows, buckets, shares = _subword_shares(texts)
-    seen_in = np.bincount(buckets, minlength=size)
-    often = seen_in[buckets] >= min(SEEN_IN, seen_in.max(initial=0))
-    rows, shares = rows[often], shares[often]
-    vocabulary, columns = np.unique(buckets[often], return_inverse=True)
-    scale = 1 / np.sqrt(np.bincount(columns, shares**2) / len(texts))
-    shares = shares * scale[columns]
-    ends = np.searchsorted(rows, np.arange(len(texts) + 1))
-    rate /= max(1.0, float(np.median(np.bincount(rows, shares**2, len(texts)))))
+    vocabulary, ends, columns, shares = _shares_of_frequent(texts)
+    squares, lengths = np.zeros(len(vocabulary)), np.zeros(len(texts))
+    for text in range(len(texts)):
+        squares[columns[ends[text] : ends[text + 1]]] += shares[ends[text] : ends[text + 1]] ** 2
+    scale = 1 / np.sqrt(squares / len(texts))
+    for text in range(len(texts)):
+        shares[ends[text] : ends[text + 1]] *= scale[columns[ends[text] : ends[text + 1]]]
+        lengths[text] = np.sum(shares[ends[text] : ends[text + 1]] ** 2)
+    rate /= max(1.0, float(np.median(lengths)))
 
     random = np.random.default_rng(seed)
     vectors = np.zeros((len(vocabulary), DIMENSIONS), dtype=np.float32)
