@@ -101,22 +101,22 @@ def _per_match(column: str) -> F.Column:
     return F.try_divide(F.col(column), F.col("matches"))
 
 
-def batting_features(careers: DataFrame) -> DataFrame:
+def batting_features(careers: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """[average, strike rate, fifties, fours and sixes per match], null if any is unusable."""
     per_match = _per_match
     values = [F.col("average"), F.col("strike_rate"), per_match("fifties"), per_match("fours"), per_match("sixes")]
-    return careers.select("player", _vector(values).alias("features"))
+    return careers.select(*by, "player", _vector(values).alias("features"))
 
 
-def bowling_features(careers: DataFrame) -> DataFrame:
+def bowling_features(careers: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """[maidens and wickets per match, average, economy, strike rate], null if any is unusable."""
     per_match = _per_match
     values = [per_match("maidens"), per_match("wickets"), F.col("average"), F.col("economy"), F.col("strike_rate")]
-    return careers.select("player", _vector(values).alias("features"))
+    return careers.select(*by, "player", _vector(values).alias("features"))
 
 
-def batting_from_feed(deliveries_df: DataFrame) -> DataFrame:
-    """Batting careers recomputed from deliveries, one row per striker.
+def batting_from_feed(deliveries_df: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Batting careers recomputed from deliveries, one row per striker (and value of the columns ``by``).
 
     Aggregated first per (striker, match) on the feed's ``match_id``
     partitioning, then per striker, so the shuffle carries one row per
@@ -125,7 +125,7 @@ def batting_from_feed(deliveries_df: DataFrame) -> DataFrame:
     runs = F.coalesce(F.col("runs_off_bat"), F.lit(0))
     per_match = (
         deliveries_df.filter(F.col("striker").isNotNull())
-        .groupBy("striker", "match_id")
+        .groupBy(*by, "striker", "match_id")
         .agg(
             F.sum(runs).cast("long").alias("runs"),
             F.count_if(~O.is_wide(F.col("extra_kind"))).alias("balls"),
@@ -134,7 +134,7 @@ def batting_from_feed(deliveries_df: DataFrame) -> DataFrame:
             F.count_if(F.col("runs_off_bat") == 6).alias("sixes"),
         )
     )
-    totals = per_match.groupBy(F.col("striker").alias("player")).agg(
+    totals = per_match.groupBy(*by, F.col("striker").alias("player")).agg(
         F.count(F.lit(1)).alias("matches"),
         F.sum("runs").cast("long").alias("runs"),
         F.sum("balls").cast("long").alias("balls"),
@@ -143,7 +143,7 @@ def batting_from_feed(deliveries_df: DataFrame) -> DataFrame:
         F.sum("sixes").cast("long").alias("sixes"),
     )
     return totals.select(
-        "player", "matches", "runs", "balls", "dismissals",
+        *by, "player", "matches", "runs", "balls", "dismissals",
         F.try_divide(F.col("runs").cast("double"), F.col("dismissals")).alias("average"),
         F.try_divide(F.lit(100.0) * F.col("runs"), F.col("balls")).alias("strike_rate"),
         F.floor(F.col("runs") / F.lit(50)).cast("long").alias("fifties"),
@@ -151,8 +151,8 @@ def batting_from_feed(deliveries_df: DataFrame) -> DataFrame:
     )
 
 
-def bowling_from_feed(deliveries_df: DataFrame) -> DataFrame:
-    """Bowling careers recomputed from deliveries, one row per bowler.
+def bowling_from_feed(deliveries_df: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Bowling careers recomputed from deliveries, one row per bowler (and value of the columns ``by``).
 
     A maiden is an over of an innings in which the bowler sent down six
     legal balls and conceded nothing.  Aggregated per (bowler, match,
@@ -162,14 +162,14 @@ def bowling_from_feed(deliveries_df: DataFrame) -> DataFrame:
     conceded = F.coalesce(F.col("runs_off_bat"), F.lit(0)) + F.when(illegal, F.coalesce(F.col("extras"), F.lit(0))).otherwise(0)
     per_over = (
         deliveries_df.filter(F.col("bowler").isNotNull())
-        .groupBy("bowler", "match_id", "innings", "over_no")
+        .groupBy(*by, "bowler", "match_id", "innings", "over_no")
         .agg(
             F.count_if(O.is_legal(F.col("extra_kind"))).alias("balls"),
             F.sum(conceded).cast("long").alias("conceded"),
             F.count_if(O.is_bowler_wicket(F.col("wicket_kind"))).alias("wickets"),
         )
     )
-    totals = per_over.groupBy(F.col("bowler").alias("player")).agg(
+    totals = per_over.groupBy(*by, F.col("bowler").alias("player")).agg(
         F.count_distinct("match_id").alias("matches"),
         F.sum("balls").cast("long").alias("balls"),
         F.sum("conceded").cast("long").alias("conceded"),
@@ -177,7 +177,7 @@ def bowling_from_feed(deliveries_df: DataFrame) -> DataFrame:
         F.count_if((F.col("balls") == 6) & (F.col("conceded") == 0)).alias("maidens"),
     )
     return totals.select(
-        "player", "matches", "balls", "conceded", "wickets", "maidens",
+        *by, "player", "matches", "balls", "conceded", "wickets", "maidens",
         F.try_divide(F.col("conceded").cast("double"), F.col("wickets")).alias("average"),
         F.try_divide(F.lit(6.0) * F.col("conceded"), F.col("balls")).alias("economy"),
         F.try_divide(F.col("balls").cast("double"), F.col("wickets")).alias("strike_rate"),

@@ -147,6 +147,18 @@ def match_info(feed: DataFrame) -> DataFrame:
     )
 
 
+def dated_deliveries(feed: DataFrame) -> DataFrame:
+    """Deliveries of matches with a date, with the calendar ``year`` they were played in."""
+    years = match_info(feed).select("match_id", F.year("match_date").alias("year")).filter(F.col("year").isNotNull())
+    return deliveries(feed).join(years, "match_id")
+
+
+def latest_year_apart(dated: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(deliveries of all earlier years, deliveries of the latest year) of a written table."""
+    latest = F.lit(dated.agg(F.max("year")).first()[0])
+    return dated.filter(F.col("year") < latest), dated.filter(F.col("year") == latest)
+
+
 def classify(deliveries_df: DataFrame, min_kind_length: int = 1) -> DataFrame:
     """Label each delivery with its model outcome and whether it is modelled.
 

@@ -13,35 +13,25 @@ from __future__ import annotations
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from crease.functions.hashing import hash_uniform
+from crease.functions.hashing import hash_uniform, table_identity
 from crease.functions.vectors import dot
 from crease.schemas import OUTCOMES, PROB_COLUMNS
+from crease.session import keep
 
 RANK = 10
 ROUNDS = 10
 REGULARISATION = 0.01
 SEED = 1
 
-_INDEX_SCHEMA = T.StructType(
-    [
-        T.StructField("role", T.StringType()),
-        T.StructField("player", T.StringType()),
-        T.StructField("pairs", T.LongType()),
-        T.StructField("_g", T.LongType()),
-    ]
-)
-
-
 def player_index(pairs: DataFrame) -> DataFrame:
     """Dense 0-based ids per role, most pairs first, ties by name (code point order).
 
-    The players are sorted with a distributed range sort and numbered
-    with ``zipWithIndex``, so no role's players have to meet in a single
-    task; each role's numbering then starts from its first global index.
+    A distributed sort is written once with each row's place in its partition.  How many
+    players of the role the partitions before hold gives the rest of the id; that table
+    has a row per role and partition, so no role's players have to meet in a single task.
     """
     counts = (
         pairs.select(F.lit("bat").alias("role"), F.col("batter").alias("player"))
@@ -50,12 +40,13 @@ def player_index(pairs: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("pairs"))
     )
     ordered = counts.orderBy("role", F.col("pairs").desc(), "player")
-    numbered = ordered.rdd.zipWithIndex().map(lambda t: (t[0]["role"], t[0]["player"], t[0]["pairs"], t[1]))
-    indexed = pairs.sparkSession.createDataFrame(numbered, _INDEX_SCHEMA)
-    # One row per role.
-    starts = indexed.groupBy("role").agg(F.min("_g").alias("_start"))
-    return indexed.join(F.broadcast(starts), "role").select(
-        "role", "player", (F.col("_g") - F.col("_start")).cast("int").alias("idx"), "pairs"
+    placed = ordered.select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_place"))
+    placed = keep(pairs.sparkSession, placed, "player-order")
+    before = Window.partitionBy("role").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = placed.groupBy("role", "_part").agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_players"))
+    parts = parts.select("role", "_part", "_first", F.coalesce(F.sum("_players").over(before), F.lit(0)).alias("_before"))
+    return placed.join(F.broadcast(parts), ["role", "_part"]).select(
+        "role", "player", (F.col("_before") + F.col("_place") - F.col("_first")).cast("int").alias("idx"), "pairs"
     )
 
 
@@ -148,6 +139,15 @@ def factor_table(models: dict[str, ALSModel], index: DataFrame) -> DataFrame:
     return out
 
 
+def factors_of_pairs(pairs: DataFrame, model_dir: str | None = None):
+    """(factor table, ratings, index) from seven ALS fits over a written table of pair probabilities."""
+    spark = pairs.sparkSession
+    index = keep(spark, player_index(pairs), "players")
+    ratings = keep(spark, rating_triples(pairs, index), "ratings")
+    models = fit_models(ratings, model_dir, identity=table_identity(pairs) if model_dir is not None else "")
+    return factor_table(models, index), ratings, index
+
+
 def hashed_factors(players: DataFrame, dims: int = RANK, seed: int = SEED, shift: float = 0.25) -> DataFrame:
     """Repeatable stand-in factors: (outcome, role, player, features) from name hashes.
 

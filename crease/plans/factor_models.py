@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.functions.hashing import table_identity
 from crease.session import keep
 from crease.functions.distributions import cdf_over_runs, clip01
 from crease.operators import factors as X
-from crease.operators import resolve as R
 from crease.operators import sheets as H
 from crease.plans.feed import DELIVERIES_CTES, PAIR_COUNTS_CTE, modelled_of
 from crease.plans.scorecards import uniform_sql
@@ -36,12 +34,8 @@ def outcome_rating_triples(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def trained_factors(spark: SparkSession, tables: str, model_dir: str | None = None):
-    """(factor table, ratings, index) from seven ALS fits over the observed pairs."""
-    pairs = keep(spark, pairs_of(spark, tables), "pairs")
-    index = keep(spark, X.player_index(pairs), "players")
-    ratings = keep(spark, X.rating_triples(pairs, index), "ratings")
-    models = X.fit_models(ratings, model_dir, identity=table_identity(pairs))
-    return X.factor_table(models, index), ratings, index
+    """(factor table, ratings, index) of the observed pairs of ``tables``."""
+    return X.factors_of_pairs(keep(spark, pairs_of(spark, tables), "pairs"), model_dir)
 
 
 def fit_outcome_factor_models(spark: SparkSession, tables: str, model_dir: str | None = None) -> DataFrame:
@@ -85,13 +79,6 @@ def factor_outcome_cdf(spark: SparkSession, tables: str) -> DataFrame:
     return preds.select("batter", "bowler", cdf_over_runs(runs).alias("cdf"), clip01(F.col("rw")).alias("pw"))
 
 
-def resolve_pairs_with_factors(spark: SparkSession, tables: str) -> DataFrame:
-    """Every sheet pair: observed PROBS, else trained factor predictions, else unresolved."""
-    requests = H.sheet_pairs(slots_of(spark, tables))
-    factors, _, _ = trained_factors(spark, tables)
-    return R.resolve_with_factors(requests, pairs_of(spark, tables), factors)
-
-
 # The same results stated as SQL (DuckDB) -------------------------------------------------
 
 INDEX_CTE = """
