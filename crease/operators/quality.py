@@ -41,13 +41,11 @@ def split_deliveries(deliveries_df: DataFrame) -> tuple[DataFrame, DataFrame]:
 def feed_quality(feed: DataFrame) -> DataFrame:
     """Per match: ball rows, deliveries, re-sent rows, corrected and late deliveries.
 
-    All counting is per match, so after one hash partitioning on
-    ``match_id`` every aggregation and the join with the match's first
-    arrival time run without further shuffles.
+    Ball rows are hash-partitioned on ``match_id`` once, for all counting.  For the
+    match's first arrival each task sends only one row per match.
     """
-    rows = feed.repartition("match_id")
-    first_seen = rows.groupBy("match_id").agg(F.min("ingested_at").alias("first_seen"))
-    balls = rows.filter(F.col("tag") == F.lit("ball"))
+    first_seen = feed.groupBy("match_id").agg(F.min("ingested_at").alias("first_seen"))
+    balls = feed.filter(F.col("tag") == F.lit("ball")).repartition("match_id")
     distinct_rows = balls.groupBy(*balls.columns).agg(F.count(F.lit(1)).alias("copies"))
     per_line = distinct_rows.groupBy("match_id", "line_no").agg(
         F.sum("copies").alias("rows"),

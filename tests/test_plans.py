@@ -50,3 +50,15 @@ def test_tag_filter_and_columns_reach_the_scan(spark, small_tables):
 def test_settling_and_innings_windows_share_one_shuffle(spark, small_tables):
     text = plan_text(scorecards.fall_of_wickets(spark, small_tables))
     assert text.count("Exchange hashpartitioning") == 1
+
+
+def test_sheet_checks_read_the_sheets_once(spark, small_tables):
+    plan = plan_text(sheets.validate_team_sheets(spark, small_tables))
+    assert len(re.findall(r"Scan parquet .*team_sheets", plan)) == 1
+
+
+def test_redraws_copy_no_delivery(spark, small_tables):
+    """Rows are only multiplied after totals per innings are known."""
+    plan = plan_text(forecasts.monte_carlo_win_probability(spark, small_tables, seeds=20))
+    redraws = plan.split("md5(")[1:]
+    assert redraws and not any("Generate" in below.split("Scan parquet")[0] for below in redraws)

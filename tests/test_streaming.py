@@ -13,6 +13,7 @@ from crease.operators import scorecards as S
 from crease.schemas import FEED_SCHEMA
 from crease.sources.tables import read_feed
 from crease.streaming import jobs as J
+from crease.streaming.pair_counts import PairCounts
 from crease.streaming.store import DeliveryStore, pair_count_view, per_match
 
 
@@ -100,12 +101,20 @@ def test_counts_after_every_day_and_a_day_applied_again(spark, scratch):
     # Made-up arrivals: a re-send and a correction on day two, a correction to an unmodelled ball on day four.
     rows = [made_up_ball(1, 1, day(1)), made_up_ball(2, 4, day(1)), made_up_ball(2, 4, day(2)), made_up_ball(1, 6, day(2)), made_up_ball(2, 5, day(4))]
     feed = spark.createDataFrame(rows, FEED_SCHEMA)
-    out = f"{scratch}/changes"
-    J.write_count_changes(feed, out)
-    J.write_count_changes(feed, out, [dt.date(2024, 1, 2)])
+    counts = PairCounts(f"{scratch}/counts")
+    of_day = lambda n: feed.filter(F.col("ingested_at") == F.lit(day(n)))
+    expected = {n: P.outcome_counts(D.modelled_deliveries(D.deliveries(feed.filter(F.col("ingested_at") <= F.lit(day(n)))))) for n in (1, 2, 3, 4)}
     for n in (1, 2, 3, 4):
-        so_far = P.outcome_counts(D.modelled_deliveries(D.deliveries(feed.filter(F.col("ingested_at") <= F.lit(day(n))))))
-        assert same_rows(J.pair_counts_after(spark, out, dt.date(2024, 1, n)), so_far)
+        # Only the day's own rows are passed; what they replace comes from the stored state.
+        counts.apply(of_day(n))
+        assert same_rows(counts.table(spark), expected[n])
+    for n in (2, 1, 4):
+        counts.apply(of_day(n))
+    for n in (1, 2, 3, 4):
+        assert same_rows(counts.table(spark, dt.date(2024, 1, n)), expected[n])
+    at_once = PairCounts(f"{scratch}/at-once")
+    at_once.apply(feed)
+    assert same_rows(at_once.table(spark, dt.date(2024, 1, 2)), expected[2]) and same_rows(at_once.table(spark), expected[4])
 
 
 def test_feed_in_a_folder_of_parts(spark, small_tables, scratch):
