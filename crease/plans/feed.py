@@ -29,16 +29,17 @@ def load_ball_feed(spark: SparkSession, tables: str) -> DataFrame:
     return deliveries_of(spark, tables).select(*D.DELIVERY_COLUMNS)
 
 
-def write_deliveries(spark: SparkSession, tables: str, out: str) -> DataFrame:
+def write_deliveries(spark: SparkSession, tables: str, out: str, files_per_date: int = 8) -> DataFrame:
     """Write the delivery table partitioned by match date, replacing any earlier output.
 
     Returns the loading counts (rows dropped as other tags and as
     superseded copies).  Partitioning by date keeps the number of folders
-    proportional to days played, not to matches.
+    proportional to days played, not to matches; a day's rows go to ``files_per_date`` tasks.
     """
     feed = read_feed(spark, tables)
     dated = D.deliveries(feed).join(D.match_info(feed).select("match_id", "match_date"), "match_id", "left")
-    dated.write.mode("overwrite").partitionBy("match_date").parquet(out)
+    share = F.pmod(F.xxhash64("match_id"), F.lit(files_per_date))
+    dated.repartition("match_date", share).write.mode("overwrite").partitionBy("match_date").parquet(out)
     return D.superseded_counts(feed)
 
 
@@ -52,6 +53,11 @@ def extract_match_info(spark: SparkSession, tables: str) -> DataFrame:
     return D.match_info(read_feed(spark, tables))
 
 
+def write_match_info(spark: SparkSession, tables: str, out: str) -> None:
+    """Write the table of match facts, replacing an earlier one."""
+    extract_match_info(spark, tables).write.mode("overwrite").parquet(out)
+
+
 def classify_ball_outcomes(spark: SparkSession, tables: str) -> DataFrame:
     """Each delivery's model outcome ('0'-'7' or 'w') and whether it is modelled."""
     return D.classify(deliveries_of(spark, tables)).select("match_id", "line_no", "batter", "bowler", "outcome", "modelled")

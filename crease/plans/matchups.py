@@ -85,19 +85,22 @@ def batter_profile_vs_bowler_segments(spark: SparkSession, tables: str) -> DataF
     )
 
 
-def export_matchup_files(spark: SparkSession, tables: str) -> DataFrame:
-    """Write the matchup, segment-pair and pair tables as CSV; return the matchup file read back."""
-    out = scratch_folder(spark, "matchups")
+def write_matchup_files(spark: SparkSession, tables: str, out: str) -> dict[str, DataFrame]:
+    """Write the matchup, segment-pair and pair tables as CSV below ``out`` and read each back, by layout."""
     bat, bowl = segments_by_role(spark, tables)
     modelled = D.modelled_deliveries(D.deliveries(read_feed(spark, tables)))
-    pairs = P.pair_probabilities(modelled).persist()
-    matchups = attach_clusters(pairs, bat, bowl).select(*MATCHUP_COLUMNS).persist()
-    csv_files.write_probabilities(matchups, f"{out}/matchups", "matchups")
-    csv_files.write_probabilities(P.cluster_probabilities(matchups), f"{out}/clusters", "clusters")
+    pairs = keep(spark, P.pair_probabilities(modelled), "pairs")
+    matchups = attach_clusters(pairs, bat, bowl).select(*MATCHUP_COLUMNS)
     csv_files.write_probabilities(pairs, f"{out}/pairs", "pairs")
-    for df in (matchups, pairs):
-        df.unpersist()
-    return csv_files.read_probabilities(spark, f"{out}/matchups", "matchups")
+    csv_files.write_probabilities(matchups, f"{out}/matchups", "matchups")
+    written = csv_files.read_probabilities(spark, f"{out}/matchups", "matchups")
+    csv_files.write_probabilities(P.cluster_probabilities(written), f"{out}/clusters", "clusters")
+    return {layout: csv_files.read_probabilities(spark, f"{out}/{layout}", layout) for layout in csv_files.LAYOUTS}
+
+
+def export_matchup_files(spark: SparkSession, tables: str) -> DataFrame:
+    """The matchup table after all three tables were written as CSV and read back."""
+    return write_matchup_files(spark, tables, scratch_folder(spark, "matchups"))["matchups"]
 
 
 # The same results stated as SQL (DuckDB) -------------------------------------------------

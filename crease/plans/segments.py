@@ -38,6 +38,12 @@ def load_bowling_careers(spark: SparkSession, tables: str) -> DataFrame:
     return C.bowling_careers(read_bowling_careers(spark, tables))
 
 
+def write_careers(spark: SparkSession, tables: str, out: str) -> None:
+    """Write both typed career tables below ``out``, replacing earlier ones."""
+    load_batting_careers(spark, tables).write.mode("overwrite").parquet(f"{out}/batting")
+    load_bowling_careers(spark, tables).write.mode("overwrite").parquet(f"{out}/bowling")
+
+
 def batting_career_quarantine(spark: SparkSession, tables: str) -> DataFrame:
     """Batting rows with empty or non-numeric read fields, with the field name."""
     return C.career_quarantine(read_batting_careers(spark, tables), BATTING_HEADER, C.BATTING_FIELDS)

@@ -142,3 +142,18 @@ def test_stop_while_writing_then_replay(spark, small_tables, scratch, monkeypatc
     deliveries = D.deliveries(read_feed(spark, small_tables))
     assert same_rows(store.view(spark, "scoreboard"), S.innings_totals(deliveries))
     assert same_rows(store.view(spark, "pair_counts"), P.outcome_counts(D.modelled_deliveries(deliveries)))
+
+
+def test_two_streams_and_a_new_checkpoint_into_one_store(spark, small_tables, scratch):
+    """Each stream numbers its batches from 0; none may replace another's lines."""
+    feed = read_feed(spark, small_tables)
+    parts = J.arrivals(feed, 3)
+    store = DeliveryStore(f"{scratch}/tables", views(), buckets=4)
+    for i, part in enumerate(parts):
+        part.write.parquet(f"{scratch}/landing-{i}/part")
+    for i, checkpoint in ((0, "a"), (1, "b"), (2, "a-anew"), (1, "b")):
+        J.run_to_end(J.read_feed_stream(spark, f"{scratch}/landing-{i}"), store, f"{scratch}/checkpoints/{checkpoint}")
+    deliveries = D.deliveries(feed)
+    assert store.deliveries(spark).count() == deliveries.count()
+    assert same_rows(store.view(spark, "scoreboard"), S.innings_totals(deliveries))
+    assert same_rows(store.view(spark, "pair_counts"), P.outcome_counts(D.modelled_deliveries(deliveries)))
