@@ -47,7 +47,6 @@ class WordMemo:
 
     def __init__(self, tokenizer_json: str):
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.encode_special_tokens = True
         self._known: dict[str, bytes | None] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
