@@ -105,10 +105,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     keys = keep(spark, _suffix_keys(docs.where("doc_id is not null and text is not null")), "suffixes")
-    first = F.min(F.struct("doc_id", "line")).alias("first")
+    first = F.min(F.struct("doc_id", "line", "last_line")).alias("first")
     repeated = keys.groupBy("key").agg(first, F.count("*").alias("copies")).where("copies > 1").select("key", "first")
     repeated = keep(spark, repeated, "intervals")
-    later = keys.join(repeated, "key").where(F.struct("doc_id", "line") > F.col("first"))
+    later = keys.join(repeated, "key").where(F.struct("doc_id", "line") > F.struct("first.doc_id", "first.line"))
+    # A copy that begins within the first one, in a passage that repeats itself, leaves that one whole.
+    begin = F.when(F.col("doc_id") == F.col("first.doc_id"), F.greatest("line", F.col("first.last_line") + 1)).otherwise(F.col("line"))
+    later = later.withColumn("line", begin).where("line <= last_line")
     cuts = later.select("doc_id", F.explode(F.sequence("line", "last_line")).alias("line")).distinct()
     cuts = cuts.groupBy("doc_id").agg(F.sort_array(F.collect_list("line")).alias("cut"))
     rows = docs.join(cuts, "doc_id", "left").withColumn("lines", F.split("text", "\n", -1))
