@@ -119,12 +119,16 @@ def scan_secrets(spark: SparkSession, docs: DataFrame, labelled: DataFrame) -> D
     ``doc_id``, ``finding_no`` within the text, ``value_start`` (its first four
     characters), ``value_length``, ``value_sha256``, ``score`` and ``is_secret``.
     Secrets themselves are not returned.  Null and empty texts have no candidates.
+    Without any labelled findings nothing is told apart, and every candidate counts as a secret.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     dictionary = common_words(docs)
-    model = train(labelled, dictionary)
-    findings = keep(spark, candidates(docs), "findings")
-    scored = model.transform(with_features(findings, dictionary)).withColumn("score", vector_to_array("probability")[1])
+    labelled = keep(spark, labelled, "labelled")
+    findings = with_features(keep(spark, candidates(docs), "findings"), dictionary)
+    if labelled.isEmpty():
+        scored = findings.withColumn("score", F.lit(1.0))
+    else:
+        scored = train(labelled, dictionary).transform(findings).withColumn("score", vector_to_array("probability")[1])
     return scored.select(
         "doc_id",
         "finding_no",
