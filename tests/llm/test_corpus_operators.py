@@ -35,7 +35,7 @@ def odd_texts() -> list[str | None]:
     far = base[:30] + words(2, 90)
     passage = " ".join(words(3, 60))
     texts = [" ".join(base), " ".join(near), " ".join(far), " ".join(base) + " ", None, "", "  \n ", "one", "One", "a b c d"]
-    return texts + [f"first line\n{passage}\nend", f"other line\n\n{passage}\nlast", " ".join(words(4, 30_000)), "é" * 5000, "x@y.zz +1 (205) 555-0086"]
+    return texts + [f"first line\n{passage}\nend", f"other line\n\n{passage}\nlast", " ".join(words(4, 30_000)), "é" * 5000, "x@y.zz +1 (205) 555-0086", "end <|endoftext|> start a<|endoftext|>."]
 
 
 @pytest.fixture(scope="module")
@@ -92,7 +92,6 @@ def test_packing_round_trip(spark, docs, empty):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     ids = [np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, 0], dtype="<u4") for t in odd_texts()]
     packed = packing.pack_texts(spark, docs).toPandas().sort_values(["sequence_id", "offset"])
     for r in packed.itertuples():
@@ -110,6 +109,42 @@ def test_repeated_passage_is_removed_once(spark, docs, empty):
     assert line_dedup.drop_repeated_lines(spark, empty).count() == 0
 
 
+def test_packing_over_several_tasks(spark, monkeypatch):
+    """Made-up sizes, packed in tasks of at most 500 items."""
+    monkeypatch.setattr(packing, "ITEMS_PER_TASK", 500)
+    sizes = np.random.default_rng(4).lognormal(5.5, 1, 5000).astype(int) % 2047 + 1
+    pieces = spark.createDataFrame(list(enumerate(sizes.tolist())), "piece_key bigint, length bigint")
+    packed = packing.pack_pieces(spark, pieces).toPandas()
+    assert sorted(packed["piece_key"]) == list(range(5000))
+    assert packed["sequence_id"].nunique() <= 1.01 * sizes.sum() / packing.SEQUENCE_TOKENS + 1
+
+
+def test_longer_documents_are_mixed_in_by_their_odds(spark):
+    """Made-up documents of three lengths; the share of each that is taken comes near its expected copies."""
+    rows = [(i, "w " * [20, 200, 1500][i % 3], ["a", "b", "c"][i // 3 % 3]) for i in range(9000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string").repartition(8)
+    mix = mixing.mix_sources(spark, docs).toPandas()
+    groups = mix.groupby(["source", "size"])[["copies", "expected"]].mean()
+    assert (abs(groups["copies"] - groups["expected"]) < 0.06).all()
+    open_source = groups.loc["c", "expected"].tolist()
+    assert open_source == sorted(open_source) and open_source[2] > open_source[0] + 0.1
+
+
+def test_few_documents_fill_a_target(spark):
+    """Made-up source: the first long document does not fit, but shorter ones behind it do."""
+    rows = [(i, "w " * n, s) for i, (n, s) in enumerate([(900, "c"), (800, "c"), *[(40, "c")] * 30, (5000, "a"), (3000, "b")])]
+    mix = mixing.mix_sources(spark, spark.createDataFrame(rows, "doc_id bigint, text string, source string")).toPandas()
+    small = mix[mix["source"] == "c"]
+    assert abs(small["taken"].sum() - small["target"].iloc[0]) <= 20
+
+
+def test_a_passage_that_repeats_itself_keeps_its_first_copy(spark):
+    line = " ".join(words(40, 9))
+    texts = ["\n".join([line] * 100), "\n".join([line] * 8)]
+    found = by_id(line_dedup.drop_repeated_lines(spark, spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")))
+    assert found[0]["text"] == "\n".join([line] * 6) and found[1]["text"] == ""
+
+
 def test_repeated_run_is_removed_to_its_last_line(spark):
     # Made-up lines; fewer than 50 words are left from the second shared line on.
     lines = [" ".join(words(20 + i, n)) for i, n in enumerate([60, 45, 3, 1])]
@@ -166,6 +201,8 @@ def test_secrets_are_told_from_long_words(spark, docs):
     texts = [(1, 'the token = "9f8e7d6c5b4a39281706f5e4d3c2b1a098765432" ends', None, None, 0, None, None), (2, "abcdeabcdefghabcde word", None, None, 0, None, None), (3, None, None, None, 0, None, None)]
     found = secrets.scan_secrets(spark, spark.createDataFrame(texts, SCHEMA), spark.createDataFrame(labelled, "finding string, label int"))
     assert {(r["doc_id"], r["is_secret"]) for r in found.collect()} == {(1, True), (2, False)}
+    nothing = spark.createDataFrame([], SCHEMA)
+    assert secrets.scan_secrets(spark, nothing, spark.createDataFrame([], "finding string, label int")).count() == 0
 
 
 def test_every_value_of_a_stretch_is_a_candidate(spark):
