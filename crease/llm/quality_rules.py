@@ -27,7 +27,8 @@ LEAST_WORDS = 50
 MOST_REPEATED = 0.5
 PHRASE_WORDS = 3
 
-SYMBOLS = "#*$%&|<>"
+SYMBOL = "[#*$%&|<>]"
+_IN_WORD = r"[^\x20\x09-\x0D]"
 _BLANKS = " \t\x0b\x0c\r"
 
 
@@ -47,16 +48,16 @@ def _with_repeated_words(texts: DataFrame) -> DataFrame:
     )
 
     def recurs(entry: Column, place: Column) -> Column:
-        beside = [F.get("phrases", place + step)["phrase"] == entry["phrase"] for step in (-1, 1)]
-        return F.coalesce(beside[0], F.lit(False)) | F.coalesce(beside[1], F.lit(False))
+        before, after = (F.get("phrases", place + step)["phrase"] for step in (-1, 1))
+        return (entry["phrase"] == before) | (entry["phrase"] == after)
 
     def cover(state: Column, at: Column) -> Column:
         return F.struct(at.alias("last"), (state["total"] + F.least(F.lit(PHRASE_WORDS), at - state["last"])).alias("total"))
 
     start = F.struct(F.lit(-PHRASE_WORDS).alias("last"), F.lit(0).alias("total"))
     return (
-        texts.withColumn("phrases", F.array_sort(hashed))
-        .withColumn("repeated", F.array_sort(F.transform(F.filter("phrases", recurs), lambda entry: entry["at"])))
+        texts.withColumn("phrases", F.sort_array(hashed))
+        .withColumn("repeated", F.sort_array(F.transform(F.filter("phrases", recurs), lambda entry: entry["at"])))
         .withColumn("n_repeat_words", F.coalesce(F.aggregate("repeated", start, cover, lambda s: s["total"]), F.lit(0)).cast("bigint"))
         .drop("phrases", "repeated")
     )
@@ -65,16 +66,14 @@ def _with_repeated_words(texts: DataFrame) -> DataFrame:
 def _measured(docs: DataFrame) -> DataFrame:
     """Per row ``doc`` (its columns), its figures, and ``lines``: hash and length of each line with a word."""
     text = F.coalesce(F.col("doc.text").cast("string"), F.lit(""))
-    bare = F.translate(text, _BLANKS + "\n", "")
-    spaced = F.split(F.translate(text, _BLANKS + "\n", " " * 6), " +")
-    raw_lines = F.filter(F.split(text, "\n"), lambda line: F.translate(line, _BLANKS, "") != "")
+    raw_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_IN_WORD))
     lines = F.filter(F.split(normal_form(text), "\n"), lambda line: line != "")
     measured = (
         docs.select(F.struct(*docs.columns).alias("doc"))
-        .select("doc", F.array_remove(spaced, "").alias("words"), raw_lines.alias("raw_lines"), lines.alias("normal_lines"),
-                F.length(bare).cast("bigint").alias("word_chars"),
-                (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("bigint").alias("n_symbols"))
+        .select("doc", F.regexp_extract_all(text, F.lit(f"{_IN_WORD}+"), F.lit(0)).alias("words"), raw_lines.alias("raw_lines"),
+                lines.alias("normal_lines"), F.regexp_count(text, F.lit(SYMBOL)).cast("bigint").alias("n_symbols"))
         .withColumn("n_words", F.size("words").cast("bigint"))
+        .withColumn("word_chars", F.length(F.array_join("words", "")).cast("bigint"))
         .withColumn("n_dup_lines", (F.size("raw_lines") - F.size(F.array_distinct("raw_lines"))).cast("bigint"))
     )
     hashed = F.transform("normal_lines", lambda line: F.struct(F.xxhash64(line).alias("line"), F.length(line).alias("chars")))
