@@ -6,10 +6,15 @@ any script.  From every 32 hashes in a row the smallest is selected, the rightmo
 of equals.  Any passage of 47 characters that two texts share therefore leaves at
 least one selected hash in both.  A fingerprint lists the selected hashes with their
 places.
+
+Every text is hashed once.  An edited version shares its beginning with the text, so only
+the windows that reach into the changed part are selected from anew.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +26,7 @@ GRAM = 16
 WINDOW = 32
 
 #: Selected values hold a 32-bit hash above so many bits for the place, counted backwards.
-_PLACE_BITS = 26
+_PLACE_BITS = 31
 _LAST_PLACE = (1 << _PLACE_BITS) - 1
 
 
@@ -30,32 +35,65 @@ def _least(values: str, count: int, distance: int) -> Column:
     return F.transform(values, lambda v, i: F.least(v, *[F.get(values, i + k * distance) for k in range(1, count)]))
 
 
-def winnow(df: DataFrame, text: str, into: str) -> DataFrame:
-    """``df`` with the selected values of column ``text`` as the array ``into``.
+def _dense(text: str | Column) -> Column:
+    return F.regexp_replace(text, SPACE, "")
+
+
+def _place(value: Column) -> Column:
+    return _LAST_PLACE - value.bitwiseAND(F.lit(_LAST_PLACE))
+
+
+def _given(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)`` with ``value`` worked out once, not once per element of the arrays that ``then`` goes through."""
+    return F.get(F.transform(F.array(value), then), F.lit(0))
+
+
+def winnow(df: DataFrame, dense: Column, into: str, start: Column | None = None) -> DataFrame:
+    """``df`` with the selected values of the text ``dense``, free of white space, as the array ``into``.
 
     A text of fewer characters than a run is one run, one of fewer hashes than a
-    window is one window, and one of white space alone selects nothing.
+    window is one window, and an empty one selects nothing.  Places count from
+    ``start``, by default 0, and ascend.
     """
+    start = F.lit(0) if start is None else start
 
-    def value(gram: Column, place: Column) -> Column:
-        low = F.shiftleft(F.xxhash64(gram).bitwiseAND(F.lit(0xFFFFFFFF)), _PLACE_BITS)
-        return low.bitwiseOR((_LAST_PLACE - place.bitwiseAND(F.lit(_LAST_PLACE))).cast("bigint"))
+    def values(grams: Column) -> Callable[[Column], Column]:
+        high = lambda gram: F.shiftleft(F.xxhash64(gram).bitwiseAND(F.lit(0xFFFFFFFF)), _PLACE_BITS)
+        return lambda last: F.transform(grams, lambda gram, place: high(gram).bitwiseOR(last - place))
 
-    df = df.withColumn("_dense", F.regexp_replace(text, SPACE, ""))
+    df = df.withColumn("_dense", dense)
     # The look ahead takes a run, and the match itself one character.
     runs = F.regexp_extract_all("_dense", F.lit(rf"(?s)(?=(.{{{GRAM}}}))."), F.lit(1))
     short = F.length("_dense").between(1, GRAM - 1)
-    df = df.withColumn("_values", F.transform(F.when(short, F.array("_dense")).otherwise(runs), value))
+    grams = F.when(short, F.array("_dense")).otherwise(runs)
+    df = df.withColumn("_values", _given((F.lit(_LAST_PLACE) - start).cast("bigint"), values(grams)))
     df = df.withColumn("_few", _least("_values", 4, 1))
     df = df.withColumn("_all", _least("_few", WINDOW // 4, 4))
     windows = F.slice("_all", F.lit(1), F.greatest(F.lit(1), F.size("_all") - (WINDOW - 1)))
     return df.withColumn(into, F.array_distinct(windows)).drop("_dense", "_values", "_few", "_all")
 
 
+def winnow_edited(df: DataFrame, selected: str, same: Column, changed: Column, into: str) -> DataFrame:
+    """``df`` with the selected values of the text ``same`` followed by ``changed``.
+
+    ``selected`` holds those of a text that begins with ``same``.  The last window that
+    lies within ``same`` selects alike in both texts.  Selected places never go back from
+    one window to the next, so what comes before that window's choice stays.
+    """
+    reach = GRAM + WINDOW - 1
+    df = df.withColumn("_same", _dense(same))
+    start = F.greatest(F.lit(0), F.length("_same") - reach)
+    rest = F.concat(F.expr(f"right(_same, {reach})"), _dense(changed))
+    df = winnow(df, rest, "_rest", start)
+    before = _given(_place(F.get("_rest", F.lit(0))), lambda first: F.filter(selected, lambda v: _place(v) < first))
+    whole = F.length("_same") >= reach
+    return df.withColumn(into, F.when(whole, F.concat(before, "_rest")).otherwise(F.col("_rest"))).drop("_same", "_rest")
+
+
 def printed(selected: str) -> Column:
     """A fingerprint as text: ``hash@place``, separated by spaces."""
-    place = lambda v: (_LAST_PLACE - v.bitwiseAND(F.lit(_LAST_PLACE))).cast("string")
-    return F.array_join(F.transform(selected, lambda v: F.concat(F.hex(F.shiftright(v, _PLACE_BITS)), F.lit("@"), place(v))), " ")
+    one = lambda v: F.concat(F.hex(F.shiftright(v, _PLACE_BITS)), F.lit("@"), _place(v).cast("string"))
+    return F.array_join(F.transform(selected, one), " ")
 
 
 def hashes(selected: str) -> Column:
@@ -98,32 +136,40 @@ def fingerprints(spark: SparkSession, docs: DataFrame) -> DataFrame:
     is compared with an empty text.  Of rows that repeat a ``doc_id``, the smallest
     text counts as the next document.  An empty table gives an empty result.
     """
-    docs = docs.select(F.col("doc_id").cast("bigint"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    follows = docs.join(next_documents(spark, docs), "doc_id")
-    follows = winnow(follows, "text", "selected").select(
+    docs = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    order = next_documents(spark, docs)
+    docs = winnow(docs, _dense("text"), "selected")
+    named = docs.where("doc_id is not null")
+    # Both joins merge by doc_id, so that one shuffle of the hashed texts serves them.
+    follows = named.join(order.hint("merge"), "doc_id").select(
         F.col("previous_id").alias("doc_id"),
         F.struct(F.expr("left(text, floor(previous_length / 4))").alias("start"), hashes("selected").alias("hashes")).alias("next"),
     )
-    rows = docs.join(follows.groupBy("doc_id").agg(F.min("next").alias("next")), "doc_id", "left")
-    rows = rows.withColumn("n_chars", F.length("text").cast("bigint")).withColumn(
-        "edited",
-        F.concat(F.expr("left(text, n_chars - floor(n_chars / 4))"), F.expr("left(coalesce(next.start, ''), floor(n_chars / 4))")),
+    follows = follows.groupBy("doc_id").agg(F.min("next").alias("next"))
+    rows = named.join(follows.hint("merge"), "doc_id", "left")
+    rows = rows.unionByName(docs.where("doc_id is null"), allowMissingColumns=True)
+    rows = rows.withColumn("n_chars", F.length("text").cast("bigint"))
+    rows = rows.withColumns(
+        {
+            "same": F.expr("left(text, n_chars - floor(n_chars / 4))"),
+            "changed": F.expr("left(coalesce(next.start, ''), floor(n_chars / 4))"),
+        }
     )
-    rows = winnow(winnow(rows, "text", "selected"), "edited", "edited_selected")
+    rows = winnow_edited(rows, "selected", F.col("same"), F.col("changed"), "edited_selected")
     rows = rows.withColumns(
         {
             "own": hashes("selected"),
-            "changed": hashes("edited_selected"),
+            "edited": hashes("edited_selected"),
             "following": F.coalesce("next.hashes", F.array().cast("array<int>")),
         }
     )
     return rows.select(
-        "doc_id",
+        F.col("doc_id").cast("bigint"),
         "n_chars",
-        F.sha2("edited", 256).alias("edited_sha256"),
+        F.sha2(F.concat("same", "changed"), 256).alias("edited_sha256"),
         printed("selected").alias("fingerprint"),
         printed("edited_selected").alias("edited_fingerprint"),
-        likeness("own", "changed").alias("near_edited"),
+        likeness("own", "edited").alias("near_edited"),
         likeness("own", "following").alias("near_next"),
     )
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 import zlib
 
 import numpy as np
 import pytest
+import xxhash
 
 from crease.llm import (
     exact_dedup,
@@ -162,6 +164,38 @@ def test_fingerprints(spark, docs, empty):
     assert fingerprints.fingerprints(spark, empty).count() == 0
 
 
+def selected_runs(text: str) -> list[tuple[int, int]]:
+    """Hash and place of the runs that winnowing selects, window by window."""
+    dense = re.sub(r"[\x20\x09-\x0D]", "", text)
+    runs = [dense[i : i + 16] for i in range(max(1, len(dense) - 15))] if dense else []
+    codes = [xxhash.xxh64(r.encode(), seed=42).intdigest() & 0xFFFFFFFF for r in runs]
+    windows = [range(i, min(i + 32, len(codes))) for i in range(max(1, len(codes) - 31))] if codes else []
+    return sorted({min((codes[i], -i) for i in w) for w in windows}, key=lambda v: -v[1])
+
+
+def test_fingerprints_equal_winnowing_by_hand(spark):
+    # Made-up texts of few letters, so that hashes tie, around all lengths where a rule changes.
+    rng = np.random.default_rng(8)
+    texts = ["".join(rng.choice(list("ab c\né"), n)) for n in [0, 1, 14, 15, 16, 17, 40, 46, 47, 48, 62, 63, 64, 65, 80, 90, 300, 1500, 700]]
+    texts += ["ab" * 200, "a" * 300, "a" * 100]
+    found = by_id(fingerprints.fingerprints(spark, spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")))
+    for i, text in enumerate(texts):
+        quarter = len(text) // 4
+        edited = text[: len(text) - quarter] + texts[(i + 1) % len(texts)][:quarter]
+        assert found[i]["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest()
+        for column, of in (("fingerprint", text), ("edited_fingerprint", edited)):
+            assert found[i][column] == " ".join(f"{code:X}@{-place}" for code, place in selected_runs(of)), (i, column)
+
+
+def test_fingerprints_hash_and_shuffle_each_text_once(spark, small_tables):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = fingerprints.fingerprint_documents(spark, small_tables)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "ReusedExchange" in plan
+
+
 def test_fingerprints_survive_a_shift_without_spaces(spark):
     # Made-up text of random Chinese characters.
     text = "".join(map(chr, np.random.default_rng(6).integers(0x4E00, 0x9FA5, 4000)))
