@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from crease.functions.distributions import cdf_over_all_outcomes, draw_runs
 from crease.functions.hashing import delivery_id, hash_uniform
+from crease.operators import chases
 from crease.operators import scorecards as S
 from crease.plans.feed import DELIVERIES_CTES, PAIR_COUNTS_CTE, deliveries_of, pair_table_of
+from crease.session import keep
 from crease.sources.tables import read_feed
 from crease.operators import deliveries as D
 from crease.operators import probabilities as P
@@ -71,6 +73,12 @@ def batter_survival_status(spark: SparkSession, tables: str) -> DataFrame:
     return scored.select("match_id", "line_no", "innings", "batter", "survival", "status")
 
 
+def chase_win_probability(spark: SparkSession, tables: str) -> DataFrame:
+    """After every over of each chase, the chance that it is won, learned from other matches."""
+    states = keep(spark, chases.chase_states(deliveries_of(spark, tables)), "chases")
+    return chases.win_probabilities(states)
+
+
 # The same results stated as SQL (DuckDB) -------------------------------------------------
 
 DISMISSAL_SQL = "(wicket_kind IS NOT NULL AND wicket_kind <> '' AND wicket_kind <> 'retired hurt')"
