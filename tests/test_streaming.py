@@ -14,7 +14,7 @@ from crease.schemas import FEED_SCHEMA
 from crease.sources.tables import read_feed
 from crease.streaming import jobs as J
 from crease.streaming.pair_counts import PairCounts
-from crease.streaming.store import DeliveryStore, pair_count_view, per_match
+from crease.streaming.store import STORE_COLUMNS, DeliveryStore, pair_count_view, per_match, settle, typed
 
 
 def same_rows(a, b) -> bool:
@@ -157,3 +157,11 @@ def test_two_streams_and_a_new_checkpoint_into_one_store(spark, small_tables, sc
     assert store.deliveries(spark).count() == deliveries.count()
     assert same_rows(store.view(spark, "scoreboard"), S.innings_totals(deliveries))
     assert same_rows(store.view(spark, "pair_counts"), P.outcome_counts(D.modelled_deliveries(deliveries)))
+
+
+def test_wickets_need_one_shuffle_of_the_lines(spark, small_tables):
+    """Settling, numbering and scoring all happen where a match's lines have met."""
+    lines = read_feed(spark, small_tables).filter("tag = 'ball'").select(*STORE_COLUMNS)
+    plan = S.fall_of_wickets(typed(settle(lines)))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "non_striker" not in plan.split("Exchange hashpartitioning")[0]
