@@ -165,3 +165,13 @@ def test_wickets_need_one_shuffle_of_the_lines(spark, small_tables):
     plan = S.fall_of_wickets(typed(settle(lines)))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
     assert "non_striker" not in plan.split("Exchange hashpartitioning")[0]
+
+
+def lines_plan(spark, tables, derive) -> str:
+    """The physical plan of a view over the feed's lines."""
+    lines = read_feed(spark, tables).filter("tag = 'ball'").select(*STORE_COLUMNS)
+    return derive(typed(settle(lines)))._jdf.queryExecution().executedPlan().toString()
+
+
+def test_scoreboard_needs_one_shuffle_of_the_lines(spark, small_tables):
+    assert lines_plan(spark, small_tables, S.innings_totals).count("Exchange hashpartitioning") == 1
