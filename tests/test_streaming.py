@@ -175,3 +175,7 @@ def lines_plan(spark, tables, derive) -> str:
 
 def test_scoreboard_needs_one_shuffle_of_the_lines(spark, small_tables):
     assert lines_plan(spark, small_tables, S.innings_totals).count("Exchange hashpartitioning") == 1
+
+
+def test_overs_need_one_shuffle_of_the_lines(spark, small_tables):
+    assert lines_plan(spark, small_tables, S.over_progression).count("Exchange hashpartitioning") == 1
