@@ -179,3 +179,8 @@ def test_scoreboard_needs_one_shuffle_of_the_lines(spark, small_tables):
 
 def test_overs_need_one_shuffle_of_the_lines(spark, small_tables):
     assert lines_plan(spark, small_tables, S.over_progression).count("Exchange hashpartitioning") == 1
+
+
+def test_results_need_one_shuffle_of_the_lines(spark, small_tables):
+    results = lambda d: S.match_results(S.innings_totals(d))
+    assert lines_plan(spark, small_tables, results).count("Exchange hashpartitioning") == 1
