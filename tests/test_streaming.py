@@ -184,3 +184,8 @@ def test_overs_need_one_shuffle_of_the_lines(spark, small_tables):
 def test_results_need_one_shuffle_of_the_lines(spark, small_tables):
     results = lambda d: S.match_results(S.innings_totals(d))
     assert lines_plan(spark, small_tables, results).count("Exchange hashpartitioning") == 1
+
+
+def test_deliveries_are_settled_with_one_shuffle(spark, small_tables):
+    wanted = lambda d: d.select(*J.INGEST_COLUMNS)
+    assert lines_plan(spark, small_tables, wanted).count("Exchange hashpartitioning") == 1
