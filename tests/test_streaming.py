@@ -189,3 +189,8 @@ def test_results_need_one_shuffle_of_the_lines(spark, small_tables):
 def test_deliveries_are_settled_with_one_shuffle(spark, small_tables):
     wanted = lambda d: d.select(*J.INGEST_COLUMNS)
     assert lines_plan(spark, small_tables, wanted).count("Exchange hashpartitioning") == 1
+
+
+def test_pair_counts_shuffle_the_lines_once_before_counting(spark, small_tables):
+    plan = lines_plan(spark, small_tables, pair_count_view().derive)
+    assert plan.count("Exchange hashpartitioning") == 1
