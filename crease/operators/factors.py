@@ -10,6 +10,11 @@ unknown players surface as unresolved rows instead of NaN or errors.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.ml.recommendation import ALS, ALSModel
@@ -26,6 +31,12 @@ ROUNDS = 10
 REGULARISATION = 0.01
 SEED = 1
 
+#: Least number of groups that batters and bowlers are cut into for predictions, and the
+#: number of players whose factors (560 bytes each) one task may hold before there are more.
+PLAYER_GROUPS = 4
+PLAYERS_PER_TASK = 400_000
+
+
 def player_index(pairs: DataFrame) -> DataFrame:
     """Dense 0-based ids per role, most pairs first, ties by name (code point order).
 
@@ -175,20 +186,73 @@ def wide_factors(factors: DataFrame) -> DataFrame:
     )
 
 
+def _dot_products(dims: int, names: list[str]):
+    """A task's work for ``predict``: players' factors come first, then the pairs that need them."""
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places: dict[str, dict[str, int]] = {"batter": {}, "bowler": {}}
+        parts: list[np.ndarray] = [np.empty((0, dims, len(OUTCOMES)))]
+        known = 0
+        for batch in batches:
+            is_pair = batch.column("features").is_null()
+            players, pairs = batch.filter(pc.invert(is_pair)), batch.filter(is_pair)
+            if players.num_rows:
+                values = players.column("features").flatten().to_numpy(zero_copy_only=False)
+                parts.append(values.reshape(-1, dims, len(OUTCOMES)))
+                for place, row in enumerate(zip(*(players.column(role).to_pylist() for role in places)), known):
+                    for of_role, player in zip(places.values(), row):
+                        if player is not None:
+                            of_role[player] = place
+                known += players.num_rows
+            if not pairs.num_rows:
+                continue
+            if len(parts) > 1:
+                parts = [np.concatenate(parts)]
+            bat, bowl = (
+                np.array([of_role.get(p, -1) for p in pairs.column(role).to_pylist()]) for role, of_role in places.items()
+            )
+            scored = np.flatnonzero((bat >= 0) & (bowl >= 0))
+            products = parts[0][bat[scored]] * parts[0][bowl[scored]]
+            ratings = products[:, 0].copy()
+            for d in range(1, dims):
+                ratings += products[:, d]
+            # Factors that are null have become NaN, and are null again in the result.
+            columns = [pairs.column(role).take(pa.array(scored)) for role in places]
+            columns += [pa.array(ratings[:, i], pa.float64(), from_pandas=True) for i in range(len(names))]
+            yield pa.RecordBatch.from_arrays(columns, names=[*places, *names])
+
+    return score
+
+
 def predict(requests: DataFrame, factors: DataFrame, dims: int = RANK, prefix: str = "r") -> DataFrame:
-    """Raw predicted ratings ``<prefix>0 .. <prefix>w`` for requested pairs whose players both have factors."""
-    wide = wide_factors(factors)
-    bat = wide.filter(F.col("role") == "bat").select(
-        F.col("player").alias("batter"), *[F.col(f"f_{o}").alias(f"b_{o}") for o in OUTCOMES]
+    """Raw predicted ratings ``<prefix>0 .. <prefix>w`` for requested pairs whose players both have factors.
+
+    A player's factors are many times longer than a pair's names, and players meet many
+    others.  So factors don't travel with the pairs: batters and bowlers are each cut into
+    groups, every two groups meet in one task, and a pair moves once, by name, to the task
+    that has both players' factors.
+    """
+    features = F.array(*[F.get(f"f_{o}", F.lit(d)) for d in range(dims) for o in OUTCOMES])
+    wide = wide_factors(factors.filter(F.col("role").isin("bat", "bowl") & F.col("player").isNotNull()))
+    players = keep(requests.sparkSession, wide.select("role", "player", features.alias("features")), "player-factors")
+    groups = max(PLAYER_GROUPS, -(-players.count() // PLAYERS_PER_TASK))
+
+    def group(player: str) -> F.Column:
+        return F.pmod(F.xxhash64(player), F.lit(groups)).cast("int")
+
+    is_bat = F.col("role") == F.lit("bat")
+    copies = players.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+    copies = copies.select(
+        F.when(is_bat, group("player") * groups + F.col("other")).otherwise(F.col("other") * groups + group("player")).alias("task"),
+        F.when(is_bat, F.col("player")).alias("batter"), F.when(~is_bat, F.col("player")).alias("bowler"), "features",
     )
-    bowl = wide.filter(F.col("role") == "bowl").select(
-        F.col("player").alias("bowler"), *[F.col(f"f_{o}").alias(f"w_{o}") for o in OUTCOMES]
+    pairs = requests.filter(F.col("batter").isNotNull() & F.col("bowler").isNotNull()).select(
+        (group("batter") * groups + group("bowler")).alias("task"), "batter", "bowler", F.lit(None).cast("array<double>").alias("features")
     )
-    joined = requests.select("batter", "bowler").join(bat, "batter").join(bowl, "bowler")
+    met = copies.unionByName(pairs).repartitionById(groups * groups, "task").sortWithinPartitions(F.col("features").isNull())
     names = [f"{prefix}{o}" for o in OUTCOMES]
-    return joined.select(
-        "batter", "bowler", *[dot(F.col(f"b_{o}"), F.col(f"w_{o}"), dims).alias(n) for o, n in zip(OUTCOMES, names)]
-    )
+    schema = ", ".join(["batter string", "bowler string", *[f"{n} double" for n in names]])
+    return met.select("batter", "bowler", "features").mapInArrow(_dot_products(dims, names), schema)
 
 
 def fit_error(ratings: DataFrame, factors: DataFrame, index: DataFrame, dims: int = RANK) -> DataFrame:

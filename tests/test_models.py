@@ -15,6 +15,7 @@ from crease.plans import estimates as E
 from crease.plans import factor_models as FM
 from crease.plans import forecasts as FC
 from crease.plans import sheets as H
+from crease.session import keep
 from crease.sources.tables import read_feed
 
 
@@ -29,6 +30,29 @@ def test_dot_product_example(spark):
     assert len(rows) == 1 and rows[0]["r0"] == -0.5 and rows[0]["rw"] == -0.5
 
 
+def test_factors_move_once_per_group_and_not_with_every_pair(spark):
+    players = spark.range(40).selectExpr("concat('p', id) AS player", "explode(array('bat', 'bowl')) AS role")
+    factors = X.hashed_factors(players)
+    requests = spark.range(41).selectExpr("concat('p', id) AS batter").crossJoin(spark.range(41).selectExpr("concat('p', id) AS bowler"))
+    requests = keep(spark, requests.unionByName(requests.limit(1)), "requests")
+    predicted = X.predict(requests, factors)
+    assert "Join" not in predicted._jdf.queryExecution().optimizedPlan().toString()
+    vectors = {(r["outcome"], r["role"], r["player"]): r["features"] for r in factors.collect()}
+    rows = predicted.collect()
+    assert len(rows) == 40 * 40 + 1
+    for r in rows:
+        bat, bowl = vectors["w", "bat", r["batter"]], vectors["w", "bowl", r["bowler"]]
+        assert r["rw"] == pytest.approx(sum(b * w for b, w in zip(bat, bowl)))
+
+
+def test_missing_factors_of_an_outcome_give_null(spark):
+    rows = [(o, role, "A", [1.0, 2.0]) for o in ["0", "1", "2", "3", "4", "6"] for role in ("bat", "bowl")]
+    factors = spark.createDataFrame(rows, "outcome string, role string, player string, features array<double>")
+    requests = spark.createDataFrame([("A", "A"), (None, "A")], "batter string, bowler string")
+    (row,) = X.predict(requests, factors, dims=2).collect()
+    assert row["r0"] == 5.0 and row["rw"] is None
+
+
 def test_index_example(spark):
     pairs = spark.createDataFrame([(n, "P") for n in ["c", "b", "b", "a", "z"]], "batter string, bowler string")
     got = {r["player"]: r["idx"] for r in X.player_index(pairs).filter("role = 'bat'").collect()}
