@@ -39,15 +39,14 @@ def by_match(feed: DataFrame) -> DataFrame:
 def latest_copies(feed: DataFrame, tag: str, columns: list[str]) -> DataFrame:
     """Rows tagged exactly ``tag``, one per ``(match_id, line_no)``: the latest copy.
 
-    Keeps ``columns`` plus the keys and ``ingested_at``.  The maximum of a
-    struct led by ``ingested_at`` picks the latest copy deterministically;
-    copies sharing the latest time are identical rows in this feed.
+    Keeps ``columns`` plus the keys and ``ingested_at``.  Copies sharing the latest time
+    are identical rows in this feed.  Columns that the caller doesn't use are dropped
+    before the rows move.
     """
     rows = by_match(feed.filter(F.col("tag") == F.lit(tag)))
-    latest = rows.groupBy("match_id", "line_no").agg(
-        F.max(F.struct("ingested_at", *columns)).alias("_latest")
-    )
-    return latest.select("match_id", "line_no", *[F.col(f"_latest.{c}").alias(c) for c in ["ingested_at", *columns]])
+    copies = Window.partitionBy("match_id", "line_no").orderBy(F.desc("ingested_at"))
+    latest = rows.withColumn("_copy", F.row_number().over(copies)).filter("_copy = 1")
+    return latest.select("match_id", "line_no", "ingested_at", *columns)
 
 
 def over_number(over_ball) -> F.Column:

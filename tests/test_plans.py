@@ -47,6 +47,12 @@ def test_tag_filter_and_columns_reach_the_scan(spark, small_tables):
     assert "info_value" not in text.split("ReadSchema:")[1].split("\n")[0]
 
 
+def test_settling_copies_moves_only_the_columns_in_use(spark, small_tables):
+    text = plan_text(feed.pair_outcome_probabilities(spark, small_tables))
+    columns = text.split("ReadSchema:")[1].split("\n")[0]
+    assert "striker" in columns and "non_striker" not in columns and "batting_team" not in columns
+
+
 def test_settling_and_innings_windows_share_one_shuffle(spark, small_tables):
     text = plan_text(scorecards.fall_of_wickets(spark, small_tables))
     assert text.count("Exchange hashpartitioning") == 1
