@@ -35,6 +35,8 @@ ITEMS_PER_TASK = 200_000
 _TEXTS_AT_ONCE = 500
 _REMEMBERED_WORDS = 1_000_000
 _MARKS = ".,;:!?"
+#: How byte-level vocabularies write a space.
+_SPACE = "\u0120"
 
 
 class WordMemo:
@@ -48,32 +50,53 @@ class WordMemo:
     def __init__(self, tokenizer_json: str):
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._known: dict[str, bytes | None] = {}
+        vocabulary = self._tokenizer.get_vocab()
+        self._starts_with_space = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self._starts_with_space[[i for token, i in vocabulary.items() if token.startswith(_SPACE)]] = True
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype="<u4").tobytes() for e in encoded]
 
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """Ids of words that follow a space, tokenised as one text: only a word's first token starts with a space."""
+        (ids,) = self._ids(["".join([f" {w}" for w in words])])
+        starts = (4 * np.flatnonzero(self._starts_with_space[np.frombuffer(ids, dtype="<u4")])).tolist()
+        if len(starts) != len(words):
+            return self._ids([f" {w}" for w in words])
+        return [ids[start:stop] for start, stop in zip(starts, [*starts[1:], len(ids)])]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self._known) > _REMEMBERED_WORDS:
             self._known = {}
         known = self._known
         parts = [t.split(" ") for t in texts]
-        heads = self._ids([p[0] for p in parts])
-        new = [w for w in set().union(*(p[1:] for p in parts)) if w not in known]
-        plain = [w for w in new if w and not w[0].isspace()]
-        known.update(dict.fromkeys(new))
+        heads = self._ids([p.pop(0) for p in parts])
         # Marks after a letter or digit are a token group of their own, so the bare word serves for all of them.
-        bare = {w: w.rstrip(_MARKS) for w in plain}
-        bare = {w: b if b and b[-1].isalnum() else w for w, b in bare.items()}
-        unseen = [b for b in set(bare.values()) if known.get(b) is None]
-        known.update(zip(unseen, self._ids([f" {b}" for b in unseen])))
-        tails = list({w[len(b) :] for w, b in bare.items()})
+        marked, unseen = [], set()
+        for word in set().union(*parts):
+            if word in known:
+                continue
+            if not word or word[0].isspace():
+                known[word] = None
+                continue
+            bare = word.rstrip(_MARKS)
+            if bare and len(bare) < len(word) and bare[-1].isalnum():
+                marked.append((word, bare, word[len(bare) :]))
+                word = bare
+            unseen.add(word)
+        unseen = [w for w in unseen if w not in known]
+        known.update(zip(unseen, self._word_ids(unseen)))
+        tails = list({tail for _, _, tail in marked})
         marks = dict(zip(tails, self._ids(tails)))
-        known.update((w, known[b] + marks[w[len(b) :]]) for w, b in bare.items() if w != b)
+        for word, bare, tail in marked:
+            known[word] = known[bare] + marks[tail]
         out = []
         for text, head, words in zip(texts, heads, parts):
-            ids = [known[w] for w in words[1:]]
-            out.append(self._ids([text])[0] if None in ids else b"".join([head, *ids]))
+            try:
+                out.append(head + b"".join(map(known.__getitem__, words)))
+            except TypeError:  # a part has no ids of its own
+                out.append(self._ids([text])[0])
         return out
 
 

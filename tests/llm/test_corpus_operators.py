@@ -258,3 +258,19 @@ def test_every_value_of_a_stretch_is_a_candidate(spark):
     found = secrets.with_features(secrets.candidates(rows), ["plain"]).orderBy("doc_id", "finding_no").collect()
     assert [[r["value"] for r in found if r["doc_id"] == i] for i in range(len(texts))] == list(texts.values())
     assert all(r["cue"] for r in found if r["doc_id"] in (0, 1, 2, 6, 7, 8))
+
+
+def test_new_words_are_tokenised_together():
+    """The tokenizer gets a few long texts instead of every new word, and the ids are still its own."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        memo = packing.WordMemo(file.read())
+    # Random strings, made up for the test.
+    signs = np.array([*"ab1é.,'!?(-  ", "\n", "\t", " ", "　", "Ġ", "😀", "'s", "<|endoftext|>"])
+    rng = np.random.default_rng(5)
+    odd = ["".join(rng.choice(signs, rng.integers(0, 40))) for _ in range(2000)]
+    whole = memo._ids(odd)
+    assert memo.encode(odd) == whole and memo.encode(odd) == whole
+    given, ids = [], memo._ids
+    memo._ids = lambda texts: given.extend(texts) or ids(texts)
+    memo.encode([" ".join(words(6, 3000))])
+    assert len(given) < 5
