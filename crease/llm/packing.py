@@ -31,8 +31,9 @@ END_ID = 0
 SLACK = 16
 ITEMS_PER_TASK = 200_000
 
-#: Texts tokenised at a time, and words remembered by a worker before it starts afresh.
+#: Texts and new words tokenised at a time, and words remembered by a worker before it starts afresh.
 _TEXTS_AT_ONCE = 500
+_WORDS_AT_ONCE = 1000
 _REMEMBERED_WORDS = 1_000_000
 _MARKS = ".,;:!?"
 #: How byte-level vocabularies write a space.
@@ -86,7 +87,10 @@ class WordMemo:
                 word = bare
             unseen.add(word)
         unseen = [w for w in unseen if w not in known]
-        known.update(zip(unseen, self._word_ids(unseen)))
+        # The tokeniser keeps far more for a text than its ids, so it gets few words at a time.
+        for at in range(0, len(unseen), _WORDS_AT_ONCE):
+            some = unseen[at : at + _WORDS_AT_ONCE]
+            known.update(zip(some, self._word_ids(some)))
         tails = list({tail for _, _, tail in marked})
         marks = dict(zip(tails, self._ids(tails)))
         for word, bare, tail in marked:

@@ -274,3 +274,7 @@ def test_new_words_are_tokenised_together():
     memo._ids = lambda texts: given.extend(texts) or ids(texts)
     memo.encode([" ".join(words(6, 3000))])
     assert len(given) < 5
+    # However many words are new, the tokeniser gets a bounded number at a time.
+    given.clear()
+    memo.encode([" ".join(f"new{i}" for i in range(5000))])
+    assert max(text.count(" ") for text in given) <= 1000
